@@ -1,0 +1,24 @@
+"""Grouping operators."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def duplicate_keys(df: DataFrame, keys: Sequence[str | Column], count_name: str = "duplicate_count",
+                   include_null: bool = False, null_col: str | None = None) -> DataFrame:
+    """Groups with more than one row; with ``include_null`` the NULL group of
+    ``null_col`` is kept whatever its size.  Partial aggregation runs before
+    the shuffle, so a hot key costs one row per map task."""
+    grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+    cond = F.col(count_name) > 1
+    if include_null:
+        cond = cond | F.col(null_col or (keys[0] if isinstance(keys[0], str) else None)).isNull()
+    return grouped.where(cond)
+
+
+def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.select(*cols).distinct()
