@@ -22,17 +22,52 @@ def _settings(spark: SparkSession) -> RunSettings:
     return RunSettings.from_session(spark)
 
 
+class _LazyTables(dict):
+    """Table name -> DataFrame, each built on first use."""
+
+    def __init__(self, factory):
+        super().__init__()
+        self._factory = factory
+
+    def __missing__(self, name):
+        df = self._factory(name)
+        self[name] = df
+        return df
+
+
 def silver_frames(spark: SparkSession, feeds_dir: str, settings: RunSettings | None = None
                   ) -> dict[str, DataFrame]:
-    """The six silver tables as DataFrames built from the raw feeds."""
+    """The six silver tables as DataFrames built from the raw feeds (lazily)."""
     settings = settings or _settings(spark)
-    return {name: build(read_table(spark, feeds_dir, name), settings)
-            for name, build in silver.BUILDS.items()}
+    return _LazyTables(lambda name: silver.BUILDS[name](read_table(spark, feeds_dir, name), settings))
+
+
+_STARS: dict[tuple, gold.Star] = {}
 
 
 def star(spark: SparkSession, feeds_dir: str, settings: RunSettings | None = None) -> gold.Star:
+    """The gold star built from the feeds in ``feeds_dir``.
+
+    Reports in one session share one build: the dimensions and the fact are
+    kept in executor storage after the first use (recomputed from their
+    deterministic lineage if an executor is lost).  Call ``forget_stars``
+    after the feeds change."""
+    from pyspark import StorageLevel
     settings = settings or _settings(spark)
-    return gold.build_star(silver_frames(spark, feeds_dir, settings), settings)
+    key = (id(spark), feeds_dir, settings)
+    built = _STARS.get(key)
+    if built is None:
+        built = gold.build_star(silver_frames(spark, feeds_dir, settings), settings)
+        built.fact_sales.persist(StorageLevel.MEMORY_AND_DISK)
+        _STARS[key] = built
+    return built
+
+
+def forget_stars() -> None:
+    for built in _STARS.values():
+        for df in (built.fact_sales, built.dim_products.df, built.dim_customers.df):
+            df.unpersist()
+    _STARS.clear()
 
 
 def _silver_job(name: str):
@@ -58,7 +93,7 @@ def gold_dim_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     settings = _settings(spark)
     s = silver_frames(spark, feeds_dir, settings)
     dim = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], settings)
-    return Warehouse.for_session(spark).overwrite(dim, "gold", "dim_customers")
+    return Warehouse.for_session(spark).overwrite(dim.df, "gold", "dim_customers")
 
 
 def gold_dim_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -66,7 +101,7 @@ def gold_dim_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
     settings = _settings(spark)
     s = silver_frames(spark, feeds_dir, settings)
     dim = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings)
-    return Warehouse.for_session(spark).overwrite(dim, "gold", "dim_products")
+    return Warehouse.for_session(spark).overwrite(dim.df, "gold", "dim_products")
 
 
 def gold_fact_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -74,10 +109,10 @@ def gold_fact_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
     settings = _settings(spark)
     wh = Warehouse.for_session(spark)
     s = silver_frames(spark, feeds_dir, settings)
-    customers = wh.overwrite(gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"],
-                                                s["erp_loc_a101"], settings), "gold", "dim_customers")
-    products = wh.overwrite(gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings),
-                            "gold", "dim_products")
+    customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], settings)
+    products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings)
+    customers = gold.Dimension(wh.overwrite(customers.df, "gold", "dim_customers"), customers.rows)
+    products = gold.Dimension(wh.overwrite(products.df, "gold", "dim_products"), products.rows)
     fact = gold.fact_sales(s["crm_sales_details"], products, customers, settings)
     return wh.overwrite(fact, "gold", "fact_sales")
 
@@ -88,4 +123,170 @@ def current_products_by_category(spark: SparkSession, feeds_dir: str) -> DataFra
     from strata.plans.reports import current_products_by_category as report
     settings = _settings(spark)
     s = silver_frames(spark, feeds_dir, settings)
-    return report(gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings))
+    return report(gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings).df)
+
+
+# Quality checks ------------------------------------------------------------------
+
+def layer_frames(spark: SparkSession, feeds_dir: str, settings: RunSettings | None = None
+                 ) -> dict[str, dict[str, DataFrame]]:
+    """Bronze (the feeds as delivered) and silver DataFrames by layer and table."""
+    settings = settings or _settings(spark)
+    bronze = _LazyTables(lambda name: read_table(spark, feeds_dir, name))
+    return {"bronze": bronze,
+            "silver": _LazyTables(lambda name: silver.BUILDS[name](bronze[name], settings))}
+
+
+def _check_job(name: str):
+    def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+        from strata.plans.checks import run_check
+        settings = _settings(spark)
+        return run_check(name, layer_frames(spark, feeds_dir, settings), settings)
+    job.__name__ = name
+    job.__doc__ = f"Rows that violate the {name} quality check (none means it passes)."
+    return job
+
+
+def _profile_job(name: str):
+    def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+        from strata.plans.checks import run_profile
+        return run_profile(name, layer_frames(spark, feeds_dir))
+    job.__name__ = name
+    job.__doc__ = f"Distinct values for the {name} column profile."
+    return job
+
+
+check_product_id_unique = _check_job("check_product_id_unique")
+check_product_name_trimmed = _check_job("check_product_name_trimmed")
+check_product_cost_valid = _check_job("check_product_cost_valid")
+check_product_dates_ordered = _check_job("check_product_dates_ordered")
+check_sales_due_date_valid = _check_job("check_sales_due_date_valid")
+check_sales_dates_ordered = _check_job("check_sales_dates_ordered")
+sales_amount_repairs = _check_job("sales_amount_repairs")
+check_sales_keys_not_null = _check_job("check_sales_keys_not_null")
+check_sales_line_unique = _check_job("check_sales_line_unique")
+check_sales_limits = _check_job("check_sales_limits")
+check_birthdate_range = _check_job("check_birthdate_range")
+check_erp_cid_not_null = _check_job("check_erp_cid_not_null")
+check_erp_cid_unique = _check_job("check_erp_cid_unique")
+check_erp_gender_values = _check_job("check_erp_gender_values")
+check_customer_max_age = _check_job("check_customer_max_age")
+check_erp_cid_not_blank = _check_job("check_erp_cid_not_blank")
+check_location_cid_present = _check_job("check_location_cid_present")
+check_location_cid_no_dash = _check_job("check_location_cid_no_dash")
+check_location_country_present = _check_job("check_location_country_present")
+profile_product_line = _profile_job("profile_product_line")
+profile_erp_gender = _profile_job("profile_erp_gender")
+profile_country = _profile_job("profile_country")
+
+
+def silver_quality_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Count every silver and bronze check's violations and store the result
+    in the warehouse's quality results table."""
+    from strata.plans.checks import quality_report
+    settings = _settings(spark)
+    report = quality_report(spark, layer_frames(spark, feeds_dir, settings), settings)
+    wh = Warehouse.for_session(spark)
+    return wh.overwrite(report, "audit", "quality_results")
+
+
+def check_gold_referential_integrity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Fact rows whose surrogate keys are NULL or missing from their dimension."""
+    from strata.plans.checks import referential_integrity
+    s = star(spark, feeds_dir)
+    return referential_integrity(s.fact_sales, {"dim_products": (s.dim_products.df, "product_key"),
+                                                "dim_customers": (s.dim_customers.df, "customer_key")})
+
+
+def check_dim_customer_unique(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Customers repeated in the dimension, with their ERP match counts."""
+    from strata.plans.checks import repeated_dimension_customers
+    settings = _settings(spark)
+    s = silver_frames(spark, feeds_dir, settings)
+    dim = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], settings)
+    return repeated_dimension_customers(dim.df, s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+# Reports --------------------------------------------------------------------------
+
+def _star_report(name: str, doc: str):
+    def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+        from strata.plans import reports
+        settings = _settings(spark)
+        return getattr(reports, name)(star(spark, feeds_dir, settings), settings)
+    job.__name__ = name
+    job.__doc__ = doc
+    return job
+
+
+sales_by_category_country = _star_report(
+    "sales_by_category_country", "Sales amount, quantity, orders and lines per product category and customer country.")
+monthly_sales_summary = _star_report(
+    "monthly_sales_summary", "Sales, quantity, orders and active customers per calendar month.")
+customer_sales_report = _star_report(
+    "customer_sales_report", "Per customer: orders, sales, quantity, products, first/last order, average order value.")
+product_sales_report = _star_report(
+    "product_sales_report", "Per product: orders, customers, sales, quantity, average price, first/last sale.")
+top_products_per_category = _star_report(
+    "top_products_per_category", "The five best-selling products of each category, ties included.")
+customer_cohort_retention = _star_report(
+    "customer_cohort_retention", "Monthly retention of customers grouped by the month of their first order.")
+new_vs_returning_customers = _star_report(
+    "new_vs_returning_customers", "Per month, first-time and returning ordering customers.")
+cumulative_monthly_sales = _star_report(
+    "cumulative_monthly_sales", "Monthly sales with a running total and a three-month moving average.")
+category_yoy_growth = _star_report(
+    "category_yoy_growth", "Sales per category and year with the change against the previous year.")
+product_line_share = _star_report(
+    "product_line_share", "Each product line's share of total sales.")
+gross_margin_by_category = _star_report(
+    "gross_margin_by_category", "Revenue, cost at current product cost and gross margin per category.")
+sales_by_age_band = _star_report(
+    "sales_by_age_band", "Sales and customers per ten-year age band at the as-of date.")
+sales_by_gender_marital = _star_report(
+    "sales_by_gender_marital", "Sales and customers per gender and marital status.")
+unsold_current_products = _star_report(
+    "unsold_current_products", "Current products that never appear on a sales line.")
+customers_without_sales = _star_report(
+    "customers_without_sales", "Customers in the dimension with no recorded order.")
+
+
+def _sales_report(name: str, doc: str):
+    def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
+        from strata.plans import reports
+        return getattr(reports, name)(silver_frames(spark, feeds_dir)["crm_sales_details"])
+    job.__name__ = name
+    job.__doc__ = doc
+    return job
+
+
+order_summary = _sales_report("order_summary", "One row per sales order: lines, amount, quantity, customer, dates.")
+orders_per_customer_histogram = _sales_report(
+    "orders_per_customer_histogram", "How many customers placed 1, 2, 3, ... orders.")
+shipping_lead_times = _sales_report(
+    "shipping_lead_times", "Per order month: days to ship, and lines shipped late or before ordering.")
+approx_distinct_customers_by_month = _sales_report(
+    "approx_distinct_customers_by_month", "Estimated distinct ordering customers per month (HyperLogLog++).")
+approx_order_value_quantiles = _sales_report(
+    "approx_order_value_quantiles", "Approximate median, 90th and 99th percentile of order value.")
+
+
+def sales_with_product_version_as_of(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each sale costed with the product version valid on its order date."""
+    from strata.plans.reports import sales_with_product_version_as_of as report
+    settings = _settings(spark)
+    s = silver_frames(spark, feeds_dir, settings)
+    return report(s["crm_sales_details"], s["crm_prd_info"], settings)
+
+
+def product_cost_changes(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Cost change of each product version against the version it replaced."""
+    from strata.plans.reports import product_cost_changes as report
+    return report(read_table(spark, feeds_dir, "crm_prd_info"))
+
+
+def unmatched_erp_records(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """ERP demographic and location ids that match no CRM customer."""
+    from strata.plans.reports import unmatched_erp_records as report
+    s = silver_frames(spark, feeds_dir)
+    return report(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])

@@ -52,7 +52,8 @@ def find_hot_keys(df: DataFrame, key: Column, share: float, sample_rows: int = 1
 
 def skew_safe_left_join(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Column,
                         dim_cols: Sequence[str], max_broadcast_rows: int,
-                        hot_share: float = 0.01) -> DataFrame:
+                        hot_share: float = 0.01, dim_rows: int | None = None,
+                        extra_condition: Column | None = None, dim_extra: Sequence[str] = ()) -> DataFrame:
     """Left join dimension columns onto a large fact table.
 
     * A dimension proven to have at most ``max_broadcast_rows`` rows is
@@ -60,13 +61,22 @@ def skew_safe_left_join(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_k
     * Otherwise fact rows with a NULL key skip the join (they cannot match and
       would all hash to one reducer), rows whose key is hot in a sample join a
       broadcast of the hot keys' dimension rows, and the rest shuffle-join.
+
+    ``dim_rows``, when the caller already counted the dimension, replaces the
+    bounded count.  ``extra_condition`` adds a non-equi condition (a range on
+    ``dim_extra`` columns, say) to the equi-join on the keys.
     """
     fk, dk = "__fk", "__dk"
-    d = dim.select(dim_key.alias(dk), *dim_cols)
+    d = dim.select(dim_key.alias(dk), *dim_cols, *[c for c in dim_extra if c not in dim_cols])
     f = fact.withColumn(fk, fact_key)
     out_cols = [c for c in f.columns if c != fk] + list(dim_cols)
-    if has_at_most(d, max_broadcast_rows):
-        return f.join(F.broadcast(d), F.col(fk) == F.col(dk), "left").select(*out_cols)
+    def cond(extra_ok: bool = True) -> Column:
+        c = F.col(fk) == F.col(dk)
+        return c & extra_condition if (extra_condition is not None and extra_ok) else c
+
+    small = dim_rows <= max_broadcast_rows if dim_rows is not None else has_at_most(d, max_broadcast_rows)
+    if small:
+        return f.join(F.broadcast(d), cond(), "left").select(*out_cols)
 
     dim_types = {c: d.schema[c].dataType for c in dim_cols}
     nulls = f.where(F.col(fk).isNull()).select(
@@ -78,10 +88,10 @@ def skew_safe_left_join(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_k
         d_hot = d.where(F.col(dk).isin(*hot_lit))
         if has_at_most(d_hot, max_broadcast_rows):
             hot_part = (keyed.where(F.col(fk).isin(*hot_lit))
-                        .join(F.broadcast(d_hot), F.col(fk) == F.col(dk), "left").select(*out_cols))
+                        .join(F.broadcast(d_hot), cond(), "left").select(*out_cols))
             cold_part = (keyed.where(~F.col(fk).isin(*hot_lit))
-                         .join(d.where(~F.col(dk).isin(*hot_lit)), F.col(fk) == F.col(dk), "left")
+                         .join(d.where(~F.col(dk).isin(*hot_lit)), cond(), "left")
                          .select(*out_cols))
             return nulls.unionByName(hot_part).unionByName(cold_part)
-    rest = keyed.join(d, F.col(fk) == F.col(dk), "left").select(*out_cols)
+    rest = keyed.join(d, cond(), "left").select(*out_cols)
     return nulls.unionByName(rest)

@@ -57,6 +57,13 @@ def _materialise(df: DataFrame) -> DataFrame:
 def assign_keys(df: DataFrame, order_cols: Sequence[str], name: str,
                 rows_per_bucket: int = 2_000_000, sample_per_bucket: int = 64,
                 seed: int = 17) -> DataFrame:
+    """See ``number_rows``; returns only the numbered DataFrame."""
+    return number_rows(df, order_cols, name, rows_per_bucket, sample_per_bucket, seed)[0]
+
+
+def number_rows(df: DataFrame, order_cols: Sequence[str], name: str,
+                rows_per_bucket: int = 2_000_000, sample_per_bucket: int = 64,
+                seed: int = 17) -> tuple[DataFrame, int]:
     """Number rows 1..N without gaps in ascending order of ``order_cols``
     (NULLs first), equal to ``row_number() OVER (ORDER BY ...)``.
 
@@ -67,6 +74,7 @@ def assign_keys(df: DataFrame, order_cols: Sequence[str], name: str,
     ranges before it.  Bucket membership depends only on a row's values, so a
     recomputed task lands every row in the same bucket again.  Rows that tie
     on every ordering column share a bucket and get consecutive keys.
+    Returns the numbered rows and their count.
     """
     base = _materialise(df)
     total = base.count()
@@ -92,8 +100,11 @@ def assign_keys(df: DataFrame, order_cols: Sequence[str], name: str,
                                 for c, v in zip(order_cols, tuple(b))])
         bucket = bucket + F.when(key >= lit_struct, 1).otherwise(0)
     with_bucket = base.withColumn(bucket_col, bucket.cast("int"))
-    counts = {r[bucket_col]: r["n"] for r in
-              with_bucket.groupBy(bucket_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    if boundaries:
+        counts = {r[bucket_col]: r["n"] for r in
+                  with_bucket.groupBy(bucket_col).agg(F.count(F.lit(1)).alias("n")).collect()}
+    else:
+        counts = {0: total}
     offsets, running = {}, 0
     for b in range(len(boundaries) + 1):
         offsets[b] = running
@@ -102,4 +113,4 @@ def assign_keys(df: DataFrame, order_cols: Sequence[str], name: str,
     w = Window.partitionBy(bucket_col).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     numbered = with_bucket.withColumn(
         name, (F.row_number().over(w) + F.element_at(offset_map, F.col(bucket_col))).cast("bigint"))
-    return numbered.drop(bucket_col)
+    return numbered.drop(bucket_col), total

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from strata.functions.text import text_key
 from strata.operators.cleanse import current_rows, prefer_source
 from strata.operators.joins import left_lookup, skew_safe_left_join
-from strata.operators.windows import assign_keys
+from strata.operators.windows import number_rows
 from strata.settings import RunSettings
 
 DIM_CUSTOMERS_COLUMNS = ["customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -36,7 +36,15 @@ PRODUCT_KEY_ORDER = ["start_date", "product_number", "product_id", "category", "
                      "product_name", "maintenance", "product_cost", "product_line", "category_id"]
 
 
-def dim_customers(crm: DataFrame, erp: DataFrame, loc: DataFrame, settings: RunSettings) -> DataFrame:
+@dataclass
+class Dimension:
+    """A dimension's rows and their (exact) count, which sizes later joins."""
+
+    df: DataFrame
+    rows: int
+
+
+def dim_customers(crm: DataFrame, erp: DataFrame, loc: DataFrame, settings: RunSettings) -> "Dimension":
     """CRM customers enriched with ERP birth date and country.
 
     Every matching ERP row yields a row (repeated ERP ids multiply the
@@ -60,11 +68,11 @@ def dim_customers(crm: DataFrame, erp: DataFrame, loc: DataFrame, settings: RunS
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
-    keyed = assign_keys(rows, CUSTOMER_KEY_ORDER, "customer_key", settings.key_bucket_rows)
-    return keyed.select(*DIM_CUSTOMERS_COLUMNS)
+    keyed, n = number_rows(rows, CUSTOMER_KEY_ORDER, "customer_key", settings.key_bucket_rows)
+    return Dimension(keyed.select(*DIM_CUSTOMERS_COLUMNS), n)
 
 
-def dim_products(prd: DataFrame, cat: DataFrame, settings: RunSettings) -> DataFrame:
+def dim_products(prd: DataFrame, cat: DataFrame, settings: RunSettings) -> "Dimension":
     """Current product versions with category attributes.
 
     The category list is small and fixed; it is broadcast after a bounded
@@ -84,20 +92,20 @@ def dim_products(prd: DataFrame, cat: DataFrame, settings: RunSettings) -> DataF
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    keyed = assign_keys(rows, PRODUCT_KEY_ORDER, "product_key", settings.key_bucket_rows)
-    return keyed.select(*DIM_PRODUCTS_COLUMNS)
+    keyed, n = number_rows(rows, PRODUCT_KEY_ORDER, "product_key", settings.key_bucket_rows)
+    return Dimension(keyed.select(*DIM_PRODUCTS_COLUMNS), n)
 
 
-def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
+def fact_sales(sales: DataFrame, products: "Dimension", customers: "Dimension",
                settings: RunSettings) -> DataFrame:
     """Sales lines with surrogate keys; every sale gets the current product
     version.  Unmatched or NULL business keys give a NULL surrogate key."""
     with_product = skew_safe_left_join(
-        sales, products, text_key("sls_prd_key"), text_key("product_number"), ["product_key"],
-        settings.broadcast_max_rows, settings.hot_key_share)
+        sales, products.df, text_key("sls_prd_key"), text_key("product_number"), ["product_key"],
+        settings.broadcast_max_rows, settings.hot_key_share, products.rows)
     with_customer = skew_safe_left_join(
-        with_product, customers, F.col("sls_cust_id"), F.col("customer_id"), ["customer_key"],
-        settings.broadcast_max_rows, settings.hot_key_share)
+        with_product, customers.df, F.col("sls_cust_id"), F.col("customer_id"), ["customer_key"],
+        settings.broadcast_max_rows, settings.hot_key_share, customers.rows)
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -115,8 +123,8 @@ def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame,
 class Star:
     """The three gold tables of one run."""
 
-    dim_customers: DataFrame
-    dim_products: DataFrame
+    dim_customers: Dimension
+    dim_products: Dimension
     fact_sales: DataFrame
 
     def enriched_facts(self, product_cols: list[str], customer_cols: list[str],
@@ -125,22 +133,24 @@ class Star:
         surrogate keys (NULL attributes for a NULL key)."""
         fact = self.fact_sales
         if product_cols:
-            fact = skew_safe_left_join(fact, self.dim_products.select("product_key", *product_cols),
+            fact = skew_safe_left_join(fact, self.dim_products.df.select("product_key", *product_cols),
                                        F.col("product_key"), F.col("product_key"), product_cols,
-                                       settings.broadcast_max_rows, settings.hot_key_share)
+                                       settings.broadcast_max_rows, settings.hot_key_share,
+                                       self.dim_products.rows)
         if customer_cols:
-            fact = skew_safe_left_join(fact, self.dim_customers.select("customer_key", *customer_cols),
+            fact = skew_safe_left_join(fact, self.dim_customers.df.select("customer_key", *customer_cols),
                                        F.col("customer_key"), F.col("customer_key"), customer_cols,
-                                       settings.broadcast_max_rows, settings.hot_key_share)
+                                       settings.broadcast_max_rows, settings.hot_key_share,
+                                       self.dim_customers.rows)
         return fact
 
 
 def build_star(silver: dict[str, DataFrame], settings: RunSettings) -> Star:
     """Gold from silver DataFrames, dimensions kept for reuse by the fact."""
-    customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"],
-                              silver["erp_loc_a101"], settings).persist(StorageLevel.MEMORY_AND_DISK)
-    products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"],
-                            settings).persist(StorageLevel.MEMORY_AND_DISK)
+    customers = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"], settings)
+    products = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"], settings)
+    customers.df.persist(StorageLevel.MEMORY_AND_DISK)
+    products.df.persist(StorageLevel.MEMORY_AND_DISK)
     fact = fact_sales(silver["crm_sales_details"], products, customers, settings)
     return Star(customers, products, fact)
 

@@ -91,8 +91,10 @@ def feed_path(feeds_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, feeds_dir: str, name: str) -> DataFrame:
     """A typed Parquet feed, conformed to its schema."""
     schema = FEED_SCHEMAS.get(name) or (SALES_FEED_LINES if name == "sales_feed_lines" else None)
-    df = spark.read.parquet(feed_path(feeds_dir, name))
-    return _conform(df, schema) if schema is not None else df
+    if schema is None:
+        return spark.read.parquet(feed_path(feeds_dir, name))
+    # The declared schema spares a footer read; Parquet columns bind by name.
+    return spark.read.schema(schema).parquet(feed_path(feeds_dir, name))
 
 
 def read_feed_csv(spark: SparkSession, path: str, schema: T.StructType,
