@@ -290,3 +290,39 @@ def unmatched_erp_records(spark: SparkSession, feeds_dir: str) -> DataFrame:
     from strata.plans.reports import unmatched_erp_records as report
     s = silver_frames(spark, feeds_dir)
     return report(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+
+
+# Sales deliveries from raw feed lines ----------------------------------------------
+
+def feed_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
+    """The part of the session warehouse that holds one feed source's
+    deliveries, ledger and quarantine (separate per source location)."""
+    import hashlib
+    scope = "feed_" + hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
+    return Warehouse.for_session(spark).scoped(scope)
+
+
+def ingest_sales_feed_files(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Good rows of every delivered sales file, parsed by position."""
+    from strata.plans.feed_ingest import ingest
+    return ingest(read_table(spark, feeds_dir, "sales_feed_lines"), _settings(spark))
+
+
+def quarantine_sales_feed_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Every refused sales line with its reason, stored in the quarantine table."""
+    from strata.plans.feed_ingest import quarantine
+    rejects = quarantine(read_table(spark, feeds_dir, "sales_feed_lines"), _settings(spark))
+    return feed_warehouse(spark, feeds_dir).overwrite(rejects, "bronze", "sales_feed_rejects")
+
+
+def incremental_sales_feed_append(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Apply deliveries not yet loaded, exactly once; returns the delivery ledger."""
+    from strata.plans.feed_ingest import append_deliveries
+    return append_deliveries(read_table(spark, feeds_dir, "sales_feed_lines"),
+                             feed_warehouse(spark, feeds_dir), _settings(spark))
+
+
+def feed_lateness_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Days between order date and arrival for loaded sales lines."""
+    from strata.plans.feed_ingest import lateness_profile
+    return lateness_profile(read_table(spark, feeds_dir, "sales_feed_lines"), _settings(spark))

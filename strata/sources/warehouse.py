@@ -54,6 +54,15 @@ class Warehouse:
         df.write.mode("overwrite").parquet(self.path(layer, table))
         return self.read(layer, table)
 
+    def overwrite_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
+        """Replace only the partitions present in ``df`` (idempotent per partition)."""
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partition_by).parquet(self.path(layer, table)))
+
+    def scoped(self, name: str) -> "Warehouse":
+        """A separate warehouse under this one, for one named source."""
+        return Warehouse(self.spark, f"{self.root.rstrip('/')}/sources/{name}")
+
     def append(self, df: DataFrame, layer: str, table: str) -> None:
         df.write.mode("append").parquet(self.path(layer, table))
 
