@@ -22,6 +22,16 @@ def _settings(spark: SparkSession) -> RunSettings:
     return RunSettings.from_session(spark)
 
 
+def source_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
+    """The warehouse that holds the layers built from one feed location.
+
+    Each feed location gets its own part of the session warehouse, so
+    warehouses built from different sources never overwrite each other."""
+    import hashlib
+    scope = "src_" + hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
+    return Warehouse.for_session(spark).scoped(scope)
+
+
 class _LazyTables(dict):
     """Table name -> DataFrame, each built on first use."""
 
@@ -74,7 +84,7 @@ def _silver_job(name: str):
     def job(spark: SparkSession, feeds_dir: str) -> DataFrame:
         settings = _settings(spark)
         built = silver.BUILDS[name](read_table(spark, feeds_dir, name), settings)
-        return Warehouse.for_session(spark).overwrite(built, "silver", name)
+        return source_warehouse(spark, feeds_dir).overwrite(built, "silver", name)
     job.__name__ = f"silver_{name}"
     job.__doc__ = f"Rebuild silver {name} from its feed and store it (full refresh)."
     return job
@@ -93,7 +103,7 @@ def gold_dim_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
     settings = _settings(spark)
     s = silver_frames(spark, feeds_dir, settings)
     dim = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], settings)
-    return Warehouse.for_session(spark).overwrite(dim.df, "gold", "dim_customers")
+    return source_warehouse(spark, feeds_dir).overwrite(dim.df, "gold", "dim_customers")
 
 
 def gold_dim_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -101,13 +111,13 @@ def gold_dim_products(spark: SparkSession, feeds_dir: str) -> DataFrame:
     settings = _settings(spark)
     s = silver_frames(spark, feeds_dir, settings)
     dim = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings)
-    return Warehouse.for_session(spark).overwrite(dim.df, "gold", "dim_products")
+    return source_warehouse(spark, feeds_dir).overwrite(dim.df, "gold", "dim_products")
 
 
 def gold_fact_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Store both dimensions, then the sales fact joined against the stored keys."""
     settings = _settings(spark)
-    wh = Warehouse.for_session(spark)
+    wh = source_warehouse(spark, feeds_dir)
     s = silver_frames(spark, feeds_dir, settings)
     customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], settings)
     products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings)
@@ -186,7 +196,7 @@ def silver_quality_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     from strata.plans.checks import quality_report
     settings = _settings(spark)
     report = quality_report(spark, layer_frames(spark, feeds_dir, settings), settings)
-    wh = Warehouse.for_session(spark)
+    wh = source_warehouse(spark, feeds_dir)
     return wh.overwrite(report, "audit", "quality_results")
 
 
@@ -294,14 +304,6 @@ def unmatched_erp_records(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # Sales deliveries from raw feed lines ----------------------------------------------
 
-def feed_warehouse(spark: SparkSession, feeds_dir: str) -> Warehouse:
-    """The part of the session warehouse that holds one feed source's
-    deliveries, ledger and quarantine (separate per source location)."""
-    import hashlib
-    scope = "feed_" + hashlib.sha1(feeds_dir.rstrip("/").encode()).hexdigest()[:12]
-    return Warehouse.for_session(spark).scoped(scope)
-
-
 def ingest_sales_feed_files(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Good rows of every delivered sales file, parsed by position."""
     from strata.plans.feed_ingest import ingest
@@ -312,17 +314,65 @@ def quarantine_sales_feed_rejects(spark: SparkSession, feeds_dir: str) -> DataFr
     """Every refused sales line with its reason, stored in the quarantine table."""
     from strata.plans.feed_ingest import quarantine
     rejects = quarantine(read_table(spark, feeds_dir, "sales_feed_lines"), _settings(spark))
-    return feed_warehouse(spark, feeds_dir).overwrite(rejects, "bronze", "sales_feed_rejects")
+    return source_warehouse(spark, feeds_dir).overwrite(rejects, "bronze", "sales_feed_rejects")
 
 
 def incremental_sales_feed_append(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Apply deliveries not yet loaded, exactly once; returns the delivery ledger."""
     from strata.plans.feed_ingest import append_deliveries
     return append_deliveries(read_table(spark, feeds_dir, "sales_feed_lines"),
-                             feed_warehouse(spark, feeds_dir), _settings(spark))
+                             source_warehouse(spark, feeds_dir), _settings(spark))
 
 
 def feed_lateness_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Days between order date and arrival for loaded sales lines."""
     from strata.plans.feed_ingest import lateness_profile
     return lateness_profile(read_table(spark, feeds_dir, "sales_feed_lines"), _settings(spark))
+
+
+# Warehouse runs --------------------------------------------------------------------
+
+def _feed_reader(spark: SparkSession, feeds_dir: str):
+    return lambda name: read_table(spark, feeds_dir, name)
+
+
+def load_bronze(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Full refresh of the six bronze tables from the feeds; returns the audit rows."""
+    from strata.plans.refresh import load_bronze as run
+    wh = source_warehouse(spark, feeds_dir)
+    wh.provision()
+    return run(spark, _feed_reader(spark, feeds_dir), wh)
+
+
+def load_silver(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Rebuild the six silver tables from bronze (loading bronze first when
+    this source has none yet); returns the silver audit rows."""
+    from strata.plans.feeds_check import bronze_present
+    from strata.plans.refresh import load_bronze as run_bronze
+    from strata.plans.refresh import load_silver as run
+    wh = source_warehouse(spark, feeds_dir)
+    if not bronze_present(wh):
+        run_bronze(spark, _feed_reader(spark, feeds_dir), wh)
+    return run(spark, wh, _settings(spark))
+
+
+def build_gold_layer(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Materialise and publish the gold star from this source's silver tables
+    (loading bronze and silver first when missing)."""
+    from strata.plans.feeds_check import bronze_present, silver_present
+    from strata.plans.refresh import build_gold_layer as run
+    from strata.plans.refresh import load_bronze as run_bronze
+    from strata.plans.refresh import load_silver as run_silver
+    settings = _settings(spark)
+    wh = source_warehouse(spark, feeds_dir)
+    if not bronze_present(wh):
+        run_bronze(spark, _feed_reader(spark, feeds_dir), wh)
+    if not silver_present(wh):
+        run_silver(spark, wh, settings)
+    return run(spark, wh, settings)
+
+
+def refresh_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Provision, load bronze, silver and gold, store the quality results."""
+    from strata.plans.refresh import refresh_warehouse as run
+    return run(spark, _feed_reader(spark, feeds_dir), source_warehouse(spark, feeds_dir), _settings(spark))

@@ -1,0 +1,14 @@
+"""Whether a warehouse already holds a layer's tables."""
+
+from __future__ import annotations
+
+from strata.sources.feeds import LOAD_ORDER
+from strata.sources.warehouse import Warehouse
+
+
+def bronze_present(warehouse: Warehouse) -> bool:
+    return all(warehouse.exists("bronze", name) for name in LOAD_ORDER)
+
+
+def silver_present(warehouse: Warehouse) -> bool:
+    return all(warehouse.exists("silver", name) for name in LOAD_ORDER)

@@ -49,9 +49,14 @@ class Warehouse:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
 
-    def overwrite(self, df: DataFrame, layer: str, table: str) -> DataFrame:
-        """Full refresh: replace the table's rows, then read them back."""
+    def overwrite_only(self, df: DataFrame, layer: str, table: str) -> None:
+        """Full refresh: replace the table's rows.  A failed write leaves the
+        table empty; rerunning the refresh restores it."""
         df.write.mode("overwrite").parquet(self.path(layer, table))
+
+    def overwrite(self, df: DataFrame, layer: str, table: str) -> DataFrame:
+        """Full refresh, then read the stored rows back."""
+        self.overwrite_only(df, layer, table)
         return self.read(layer, table)
 
     def overwrite_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
