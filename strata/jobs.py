@@ -376,3 +376,33 @@ def refresh_warehouse(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Provision, load bronze, silver and gold, store the quality results."""
     from strata.plans.refresh import refresh_warehouse as run
     return run(spark, _feed_reader(spark, feeds_dir), source_warehouse(spark, feeds_dir), _settings(spark))
+
+
+# Streams -------------------------------------------------------------------------
+
+def _run_feed_stream(spark: SparkSession, feeds_dir: str) -> Warehouse:
+    """Bring the feed stream for this source up to date (processing only
+    files it has not seen) and return the warehouse holding its tables."""
+    from strata.sources.feeds import feed_path
+    from strata.streaming.feed_stream import run_until_caught_up, single_path_glob
+    wh = source_warehouse(spark, feeds_dir)
+    run_until_caught_up(spark, single_path_glob(feed_path(feeds_dir, "sales_feed_lines")), wh, _settings(spark))
+    return wh
+
+
+def stream_sales_feed_ingest(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Sales rows of loaded deliveries, ingested continuously and exactly once."""
+    from strata.streaming.feed_stream import ingested_rows
+    return ingested_rows(_run_feed_stream(spark, feeds_dir))
+
+
+def stream_daily_order_revenue(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Running lines, sales and quantity per order date from the feed stream."""
+    from strata.streaming.feed_stream import daily_order_revenue
+    return daily_order_revenue(_run_feed_stream(spark, feeds_dir))
+
+
+def stream_feed_arrivals_hourly(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Lines, bad lines and deliveries per arrival hour from the feed stream."""
+    from strata.streaming.feed_stream import feed_arrivals_hourly
+    return feed_arrivals_hourly(_run_feed_stream(spark, feeds_dir))

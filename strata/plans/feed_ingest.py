@@ -186,3 +186,17 @@ dated AS (
   FROM loaded l JOIN sales_feed_lines s ON l.batch_id = s.batch_id AND l.line_no = s.line_no)
 SELECT CAST(lateness_days AS INTEGER) AS lateness_days, count(*) AS lines, count(DISTINCT batch_id) AS deliveries
 FROM dated WHERE lateness_days IS NOT NULL GROUP BY 1"""
+
+STREAM_DAILY_ORDER_REVENUE_SQL = "WITH " + _CLASSIFIED_SQL + """,
+loaded AS (SELECT i.* FROM ingested i JOIN ledger g ON i.batch_id = g.batch_id WHERE g.status = 'loaded'),
+dated AS (SELECT *, CASE WHEN sls_order_dt > 0 AND length(CAST(sls_order_dt AS VARCHAR)) = 8
+    THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS order_date FROM loaded)
+SELECT order_date, count(*) AS lines, CAST(sum(sls_sales) AS BIGINT) AS total_sales,
+  CAST(sum(sls_quantity) AS BIGINT) AS total_quantity
+FROM dated WHERE order_date IS NOT NULL GROUP BY order_date"""
+
+STREAM_FEED_ARRIVALS_HOURLY_SQL = "WITH " + _CLASSIFIED_SQL + """
+SELECT date_trunc('hour', received_at) AS window_start, count(*) AS data_lines,
+  count(*) FILTER (WHERE reason IS NULL) AS good_lines, count(*) FILTER (WHERE reason IS NOT NULL) AS bad_lines,
+  count(DISTINCT batch_id) AS deliveries
+FROM classified GROUP BY 1"""

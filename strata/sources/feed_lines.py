@@ -91,3 +91,9 @@ def bind_sales_fields(classified: DataFrame) -> DataFrame:
         value = F.when(raw != F.lit(""), raw)
         cols.append((value if isinstance(f.dataType, T.StringType) else value.cast(f.dataType)).alias(f.name))
     return classified.select("batch_id", "line_no", *cols)
+
+
+def bind_sales_schema() -> T.StructType:
+    """Schema of ``bind_sales_fields`` output."""
+    return T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("line_no", T.IntegerType())]
+                        + list(CRM_SALES_DETAILS.fields))
