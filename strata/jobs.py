@@ -406,3 +406,44 @@ def stream_feed_arrivals_hourly(spark: SparkSession, feeds_dir: str) -> DataFram
     """Lines, bad lines and deliveries per arrival hour from the feed stream."""
     from strata.streaming.feed_stream import feed_arrivals_hourly
     return feed_arrivals_hourly(_run_feed_stream(spark, feeds_dir))
+
+
+# Incremental merges --------------------------------------------------------------
+
+# The split of the CRM feeds into what is already stored and a newer batch.
+CUSTOMER_BATCH_FROM = "2025-01-01"
+PRODUCT_BATCH_FROM = "2021-01-01"
+
+
+def _merge_time(settings: RunSettings):
+    """Merges are stamped one day after the initial load."""
+    import datetime as dt
+    return settings.load_time + dt.timedelta(days=1)
+
+
+def upsert_silver_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store silver customers from the CRM rows created before the batch date,
+    then merge the newer rows in place, keeping the newest version per id."""
+    from pyspark.sql import functions as F
+    from strata.plans.history import store_customers, upsert_customers
+    settings = _settings(spark)
+    wh = source_warehouse(spark, feeds_dir)
+    feed = read_table(spark, feeds_dir, "crm_cust_info")
+    date = F.col("cst_create_date")
+    store_customers(wh, feed.where(date.isNull() | (date < F.lit(CUSTOMER_BATCH_FROM).cast("date"))), settings)
+    batch = feed.where(date >= F.lit(CUSTOMER_BATCH_FROM).cast("date"))
+    return upsert_customers(wh, batch, _merge_time(settings), settings)
+
+
+def merge_product_history_scd2(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Store the product history from versions starting before the batch
+    date, then apply the newer versions, closing the versions they supersede."""
+    from pyspark.sql import functions as F
+    from strata.plans.history import merge_product_versions, store_product_history
+    settings = _settings(spark)
+    wh = source_warehouse(spark, feeds_dir)
+    feed = read_table(spark, feeds_dir, "crm_prd_info")
+    start = F.col("prd_start_dt")
+    cutoff = F.lit(PRODUCT_BATCH_FROM).cast("timestamp_ntz")
+    store_product_history(wh, feed.where(start.isNull() | (start < cutoff)), settings)
+    return merge_product_versions(wh, feed.where(start >= cutoff), _merge_time(settings), settings)

@@ -1,0 +1,31 @@
+"""Merges into stored Parquet tables without rewriting them whole.
+
+A stored table is partitioned by a hash bucket of its key.  A merge works
+out which buckets a batch touches, computes the new content of exactly those
+buckets, stages it as a table (so the final write does not read the
+partitions it replaces), and replaces only those partitions.  Re-applying a
+batch that is already merged finds nothing to change.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from strata.sources.warehouse import Warehouse
+
+BUCKET = "key_bucket"
+
+
+def key_bucket(keys: Sequence[Column], buckets: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def replace_buckets(warehouse: Warehouse, layer: str, table: str, new_content: DataFrame) -> None:
+    """Replace the buckets present in ``new_content`` (which carries the
+    ``key_bucket`` column) with its rows, via a staged copy."""
+    staged = f"{table}__merge_staging"
+    warehouse.overwrite_only(new_content, "staging", staged)
+    warehouse.overwrite_partitions(warehouse.read("staging", staged), layer, table, [BUCKET])
