@@ -447,3 +447,33 @@ def merge_product_history_scd2(spark: SparkSession, feeds_dir: str) -> DataFrame
     cutoff = F.lit(PRODUCT_BATCH_FROM).cast("timestamp_ntz")
     store_product_history(wh, feed.where(start.isNull() | (start < cutoff)), settings)
     return merge_product_versions(wh, feed.where(start >= cutoff), _merge_time(settings), settings)
+
+
+# Basket analysis and models ---------------------------------------------------------
+
+def frequent_product_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Product pairs bought together, with support, confidence and lift."""
+    from strata.plans.basket import frequent_pairs
+    return frequent_pairs(silver_frames(spark, feeds_dir)["crm_sales_details"])
+
+
+def customer_segments_clustering(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Behavioural customer segments from recency, frequency and spend (k-means)."""
+    from strata.plans.models import customer_segments
+    settings = _settings(spark)
+    return customer_segments(star(spark, feeds_dir, settings), settings)
+
+
+def repeat_purchase_propensity(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Each customer's probability of ordering again within 90 days."""
+    from strata.plans.models import repeat_purchase_propensity as model
+    settings = _settings(spark)
+    scored, _ = model(star(spark, feeds_dir, settings), settings)
+    return scored
+
+
+def monthly_revenue_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Next months' sales per category from each category's monthly trend."""
+    from strata.plans.models import monthly_revenue_forecast as model
+    settings = _settings(spark)
+    return model(star(spark, feeds_dir, settings), settings)
