@@ -66,23 +66,25 @@ def _error_fields(err: Exception) -> tuple[str | None, str | None, str]:
 
 
 class _Audit:
+    """A layer's audit rows, written together when the layer finishes or
+    fails (one small write per layer rather than one per table)."""
+
     def __init__(self, spark: SparkSession, warehouse: Warehouse, run_id: str, layer: str):
         self.spark, self.warehouse, self.run_id, self.layer = spark, warehouse, run_id, layer
+        self._rows: list[tuple] = []
 
     def record(self, table: str, order: int, rows: int | None, status: str, started: dt.datetime,
                seconds: float, err: Exception | None = None) -> None:
         cond, state, msg = _error_fields(err) if err is not None else (None, None, None)
-        row = (self.run_id, self.layer, table, order, rows, status, started, seconds, cond, state, msg)
-        self.warehouse.append(self.spark.createDataFrame([row], AUDIT_SCHEMA), "audit", "load_audit")
-
-    def batch(self, started: dt.datetime, seconds: float, status: str) -> None:
-        row = (self.run_id, self.layer, started, seconds, status)
-        self.warehouse.append(self.spark.createDataFrame([row], BATCH_SCHEMA), "audit", "batch_audit")
+        self._rows.append((self.run_id, self.layer, table, order, rows, status, started, seconds, cond, state, msg))
 
-    def rows(self) -> DataFrame:
-        return (self.warehouse.read("audit", "load_audit")
-                .where((F.col("run_id") == self.run_id) & (F.col("layer") == self.layer))
-                .select(*AUDIT_COLUMNS))
+    def flush(self, started: dt.datetime, seconds: float, status: str) -> DataFrame:
+        """Append the table rows and the batch row; return this run's rows."""
+        rows = self.spark.createDataFrame(self._rows, AUDIT_SCHEMA)
+        self.warehouse.append(rows, "audit", "load_audit")
+        batch = (self.run_id, self.layer, started, seconds, status)
+        self.warehouse.append(self.spark.createDataFrame([batch], BATCH_SCHEMA), "audit", "batch_audit")
+        return rows.select(*AUDIT_COLUMNS)
 
 
 def _write_counted(warehouse: Warehouse, df: DataFrame, layer: str, table: str) -> int:
@@ -102,11 +104,10 @@ def _load_layer(spark: SparkSession, warehouse: Warehouse, run_id: str, layer: s
             rows = _write_counted(warehouse, build(name), layer, name)
         except Exception as err:
             audit.record(name, order, None, "failed", started, time.monotonic() - t0, err)
-            audit.batch(batch_started, time.monotonic() - t_batch, "failed")
+            audit.flush(batch_started, time.monotonic() - t_batch, "failed")
             raise
         audit.record(name, order, rows, "ok", started, time.monotonic() - t0)
-    audit.batch(batch_started, time.monotonic() - t_batch, "ok")
-    return audit.rows()
+    return audit.flush(batch_started, time.monotonic() - t_batch, "ok")
 
 
 def load_bronze(spark: SparkSession, read_feed: Callable[[str], DataFrame], warehouse: Warehouse,

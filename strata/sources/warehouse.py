@@ -40,11 +40,12 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
     def exists(self, layer: str, table: str) -> bool:
-        try:
-            self.spark.read.parquet(self.path(layer, table)).schema
-            return True
-        except Exception:
-            return False
+        """Whether the table has been written completely at least once (its
+        folder holds the success marker that Spark's file committer writes)."""
+        jvm = self.spark.sparkContext._jvm
+        marker = jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, table)}/_SUCCESS")
+        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return bool(fs.exists(marker))
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
