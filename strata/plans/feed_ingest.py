@@ -20,6 +20,7 @@ from strata.sources.warehouse import Warehouse
 
 LOADED, REJECTED, DUPLICATE = "loaded", "rejected", "duplicate"
 LEDGER_COLUMNS = ["batch_id", "file_name", "received_at", "status", "rows_loaded", "rows_rejected"]
+LOAD_KEY = "load_key"
 QUARANTINE_COLUMNS = ["batch_id", "file_name", "line_no", "line", "reason"]
 
 
@@ -90,11 +91,14 @@ def lateness_profile(lines: DataFrame, settings: RunSettings) -> DataFrame:
 def append_deliveries(lines: DataFrame, warehouse: Warehouse, settings: RunSettings) -> DataFrame:
     """Apply deliveries not yet in the ledger, exactly once.
 
-    Good rows of loaded deliveries and refused lines are written to
-    ``bronze/sales_feed`` and ``bronze/sales_feed_quarantine`` partitioned by
-    delivery, replacing that delivery's partition, so a rerun after a stop
-    rewrites the same rows.  The ledger row is appended last: it is the commit
-    record, and a delivery already in the ledger is never processed again.
+    One run writes the good rows of its loaded deliveries to
+    ``bronze/sales_feed`` and its refused lines to
+    ``bronze/sales_feed_quarantine``, each as one partition named by a load
+    key derived from the set of deliveries it applies; a rerun after a stop
+    (same pending deliveries) rewrites the same partition.  The ledger rows,
+    carrying the load key, are appended last: they are the commit record,
+    so a delivery already in the ledger is never applied again, and readers
+    (``loaded_feed_rows``) keep only rows whose load is in the ledger.
     """
     ledger_path = ("audit", "sales_feed_ledger")
     known = warehouse.read(*ledger_path) if warehouse.exists(*ledger_path) else None
@@ -104,22 +108,37 @@ def append_deliveries(lines: DataFrame, warehouse: Warehouse, settings: RunSetti
     classified = fl.classify_lines(pending)
     summary = fl.delivery_summary(classified, pending)
     new_ledger = _status(summary, known).persist()
-    if new_ledger.limit(1).count() == 0:
+    # The load key: a hash of the pending delivery ids (order-independent).
+    key_row = new_ledger.agg(F.count(F.lit(1)).alias("n"),
+                             F.min("batch_id").alias("lo"),
+                             F.sum(F.pmod(F.xxhash64("batch_id"), F.lit(1_000_000_007))).alias("h")).collect()[0]
+    if key_row["n"] == 0:
         new_ledger.unpersist()
-        return known if known is not None else new_ledger
+        return known.drop(LOAD_KEY) if known is not None else new_ledger
+    load_key = f"{key_row['lo']}_{key_row['n']}_{key_row['h']}".replace("-", "m")
     lines_with_refusal = fl.with_delivery_refusal(classified, summary, settings.broadcast_max_rows)
     loaded = new_ledger.where(F.col("status") == LOADED).select("batch_id")
     good = lines_with_refusal.where(F.col("reason").isNull()).join(loaded, "batch_id", "left_semi")
-    warehouse.overwrite_partitions(fl.bind_sales_fields(good), "bronze", "sales_feed", ["batch_id"])
+    keyed = F.lit(load_key)
+    warehouse.overwrite_partitions(fl.bind_sales_fields(good).withColumn(LOAD_KEY, keyed),
+                                   "bronze", "sales_feed", [LOAD_KEY])
     refused_batches = new_ledger.where(F.col("status") != DUPLICATE).select("batch_id")
     reason = F.coalesce(F.col("reason"), F.when(F.col("refused"), F.lit(fl.REASON_FILE_REJECTED)))
     rejects = (lines_with_refusal.join(refused_batches, "batch_id", "left_semi")
                .withColumn("reason", reason).where(F.col("reason").isNotNull())
                .select("batch_id", "file_name", "line_no", F.col("text").alias("line"), "reason"))
-    warehouse.overwrite_partitions(rejects, "bronze", "sales_feed_quarantine", ["batch_id"])
-    warehouse.append(new_ledger.select(*LEDGER_COLUMNS), *ledger_path)
+    warehouse.overwrite_partitions(rejects.withColumn(LOAD_KEY, keyed), "bronze", "sales_feed_quarantine",
+                                   [LOAD_KEY])
+    warehouse.append(new_ledger.select(*LEDGER_COLUMNS).withColumn(LOAD_KEY, keyed), *ledger_path)
     new_ledger.unpersist()
-    return warehouse.read(*ledger_path)
+    return warehouse.read(*ledger_path).drop(LOAD_KEY)
+
+
+def loaded_feed_rows(warehouse: Warehouse) -> DataFrame:
+    """Rows appended by committed loads (their load is in the ledger)."""
+    ledger = warehouse.read("audit", "sales_feed_ledger").where(F.col("status") == LOADED)
+    rows = warehouse.read("bronze", "sales_feed")
+    return rows.join(ledger.select("batch_id", LOAD_KEY), ["batch_id", LOAD_KEY], "left_semi").drop(LOAD_KEY)
 
 
 # Reference SQL (DuckDB dialect) over the raw feed lines registered as the

@@ -40,12 +40,15 @@ class Warehouse:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
     def exists(self, layer: str, table: str) -> bool:
-        """Whether the table has been written completely at least once (its
-        folder holds the success marker that Spark's file committer writes)."""
+        """Whether the table holds committed data: its folder has at least
+        one entry that is not hidden (data files, or partition folders for
+        tables written by partition)."""
         jvm = self.spark.sparkContext._jvm
-        marker = jvm.org.apache.hadoop.fs.Path(f"{self.path(layer, table)}/_SUCCESS")
-        fs = marker.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return bool(fs.exists(marker))
+        path = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            return False
+        return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(path))
 
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, table))
@@ -61,10 +64,18 @@ class Warehouse:
         return self.read(layer, table)
 
     def overwrite_partitions(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
-        """Replace only the partitions present in ``df`` (idempotent per partition)."""
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        """Replace only the partitions present in ``df`` (idempotent per partition).
+
+        Rows are rebalanced by the partition columns first, so each partition
+        is written by few tasks (few files) while adaptive execution still
+        splits an oversized partition across tasks."""
+        (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(layer, table)))
 
+    def append_partitioned(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
+        df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(
+            self.path(layer, table))
+
     def scoped(self, name: str) -> "Warehouse":
         """A separate warehouse under this one, for one named source."""
         return Warehouse(self.spark, f"{self.root.rstrip('/')}/sources/{name}")

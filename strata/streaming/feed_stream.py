@@ -2,21 +2,21 @@
 
 One streaming query reads feed lines as files land and, per micro-batch
 (``foreachBatch``), re-evaluates only the deliveries the micro-batch
-touched, from all of their lines received so far:
-
-* raw lines are appended to ``stream/lines`` partitioned by delivery (a
-  line is identified by delivery and line number, so a replayed micro-batch
-  adds only copies, which reads drop);
-* each touched delivery's parsed rows (with its current status), its
-  refused lines, and its per-order-date and per-arrival-hour partial counts
-  replace that delivery's partition in their tables.
-
-Every write replaces whole delivery partitions computed from all staged
-lines, so replaying a micro-batch after a failure or restart rewrites the
-same rows: results are exactly once.  A delivery's status can change while
-its lines arrive (bad lines may pass the limit late); readers take the rows
-whose status is ``loaded``.  The streaming checkpoint records which input
-files were processed.
+touched, from all of their lines received so far.  Every table is an
+append-only log partitioned by micro-batch (``epoch``):
+
+* ``stream/lines``: the raw lines of each micro-batch;
+* ``stream/status``: each touched delivery's status after the micro-batch;
+* the touched deliveries' parsed rows, refused lines, and per-order-date and
+  per-arrival-hour partial counts, recomputed from all their lines.
+
+A micro-batch writes exactly one partition per table, and a replay of the
+same micro-batch after a failure overwrites that partition with the same
+rows, so results are exactly once.  Readers take, for each delivery, the
+rows of the latest micro-batch that recomputed it.  A delivery's status can
+change while its lines arrive (bad lines may pass the limit late); the
+latest status wins.  The streaming checkpoint records which input files
+were processed.
 """
 
 from __future__ import annotations
@@ -33,11 +33,12 @@ from strata.sources.feeds import SALES_FEED_LINES
 from strata.sources.warehouse import Warehouse
 
 LINES = ("stream", "lines")
-DELIVERIES = ("stream", "deliveries")
+STATUS = ("stream", "status")
 ROWS = ("bronze", "sales_feed_stream")
 REJECTS = ("bronze", "sales_feed_stream_quarantine")
 DAILY = ("stream", "daily_partials")
 HOURLY = ("stream", "hourly_partials")
+EPOCH = "epoch"
 
 
 class FeedStreamProcessor:
@@ -47,65 +48,75 @@ class FeedStreamProcessor:
         self.warehouse = warehouse
         self.settings = settings
 
+    def _write(self, df: DataFrame, table: tuple[str, str], epoch_id: int) -> None:
+        self.warehouse.overwrite_partitions(df.withColumn(EPOCH, F.lit(epoch_id).cast("bigint")),
+                                            *table, [EPOCH])
+
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         wh = self.warehouse
-        batch = batch.persist()
+        batch = batch.select(*SALES_FEED_LINES.fieldNames()).persist()
         touched = [r.batch_id for r in batch.select("batch_id").distinct().collect()]
         if not touched:
             batch.unpersist()
             return
-        wh.append(batch.select(*SALES_FEED_LINES.fieldNames()), *LINES)
-        wh.append(batch.groupBy("batch_id").agg(F.min("file_name").alias("file_name"),
-                                                F.min("received_at").alias("received_at")), *DELIVERIES)
+        self._write(batch, LINES, epoch_id)
         batch.unpersist()
 
+        # Lines of the touched deliveries from every micro-batch so far; a
+        # replayed micro-batch only repeats lines, which are dropped here.
         ids = [F.lit(b) for b in touched]
-        lines = wh.read(*LINES).where(F.col("batch_id").isin(*ids)).dropDuplicates(["batch_id", "line_no"])
-        lines = lines.persist()
-        classified = fl.classify_lines(lines)
-        summary = fl.delivery_summary(classified, lines)
-        status = self._status(summary)
-        with_status = fl.with_delivery_refusal(classified, summary, self.settings.broadcast_max_rows) \
-            .join(status, "batch_id")
+        lines = (wh.read(*LINES).where(F.col("batch_id").isin(*ids))
+                 .drop(EPOCH).dropDuplicates(["batch_id", "line_no"]))
+        classified = fl.classify_lines(lines).persist()
+        summary = fl.delivery_summary(classified, lines).persist()
+        status = self._status(summary, epoch_id)
+        self._write(status, STATUS, epoch_id)
+        status = wh.read(*STATUS).where(F.col(EPOCH) == epoch_id).select("batch_id", "status")
 
-        rows = fl.bind_sales_fields(with_status.where(F.col("reason").isNull())) \
+        with_status = fl.with_delivery_refusal(classified, summary, self.settings.broadcast_max_rows) \
             .join(status, "batch_id")
-        wh.overwrite_partitions(rows, *ROWS, ["batch_id"])
+        rows = fl.bind_sales_fields(with_status.where(F.col("reason").isNull())).join(status, "batch_id")
+        self._write(rows, ROWS, epoch_id)
 
         reason = F.coalesce(F.col("reason"), F.when(F.col("refused"), F.lit(fl.REASON_FILE_REJECTED)))
         rejects = (with_status.where(F.col("status") != DUPLICATE).withColumn("reason", reason)
                    .where(F.col("reason").isNotNull())
                    .select("batch_id", "file_name", "line_no", F.col("text").alias("line"), "reason", "status"))
-        wh.overwrite_partitions(rejects, *REJECTS, ["batch_id"])
+        self._write(rejects, REJECTS, epoch_id)
 
         daily = (rows.withColumn("order_date", int_to_date("sls_order_dt")).where(F.col("order_date").isNotNull())
                  .groupBy("batch_id", "status", "order_date")
                  .agg(F.count(F.lit(1)).alias("lines"), F.sum("sls_sales").cast("bigint").alias("sales"),
                       F.sum("sls_quantity").cast("bigint").alias("quantity")))
-        wh.overwrite_partitions(daily, *DAILY, ["batch_id"])
+        self._write(daily, DAILY, epoch_id)
 
         hourly = (classified.groupBy("batch_id", F.window("received_at", "1 hour").start.alias("window_start"))
                   .agg(F.count(F.lit(1)).alias("data_lines"),
                        F.count_if(F.col("reason").isNull()).alias("good_lines"),
                        F.count_if(F.col("reason").isNotNull()).alias("bad_lines")))
-        wh.overwrite_partitions(hourly, *HOURLY, ["batch_id"])
-        lines.unpersist()
+        self._write(hourly, HOURLY, epoch_id)
+        summary.unpersist()
+        classified.unpersist()
 
-    def _status(self, summary: DataFrame) -> DataFrame:
+    def _status(self, summary: DataFrame, epoch_id: int) -> DataFrame:
         """Duplicate when a delivery of the same file name arrived earlier
-        (first arrival, then batch id); rejected past the bad-line limit."""
-        deliveries = (self.warehouse.read(*DELIVERIES).groupBy("batch_id")
-                      .agg(F.min("file_name").alias("file_name"), F.min("received_at").alias("received_at")))
-        names = summary.select("file_name").distinct()
-        same_name = deliveries.join(names, "file_name", "left_semi")
-        first = (same_name.withColumn("rn", F.row_number().over(
+        (first arrival, then batch id); rejected past the bad-line limit.
+        Earlier deliveries are the ones recorded by earlier micro-batches."""
+        wh = self.warehouse
+        names = summary.select("batch_id", "file_name", "received_at")
+        if wh.exists(*STATUS):
+            known = (wh.read(*STATUS).where(F.col(EPOCH) < epoch_id)
+                     .select("batch_id", "file_name", "received_at"))
+            names = names.unionByName(known.join(summary.select("file_name").distinct(), "file_name", "left_semi"))
+        names = names.dropDuplicates(["batch_id"])
+        first = (names.withColumn("rn", F.row_number().over(
             Window.partitionBy("file_name").orderBy("received_at", "batch_id"))).where(F.col("rn") == 1)
             .select("file_name", F.col("batch_id").alias("first_batch")))
         df = summary.join(first, "file_name", "left")
         status = (F.when(F.col("first_batch").isNotNull() & (F.col("first_batch") != F.col("batch_id")),
                          F.lit(DUPLICATE))
                   .when(F.col("refused"), F.lit(REJECTED)).otherwise(F.lit(LOADED)))
-        return df.select("batch_id", status.alias("status"))
+        return df.select("batch_id", "file_name", "received_at", status.alias("status"))
 
 
 def single_path_glob(path: str) -> str:
@@ -141,24 +152,42 @@ def run_until_caught_up(spark: SparkSession, source_path: str, warehouse: Wareho
 
 # Results --------------------------------------------------------------------------
 
+def _latest(warehouse: Warehouse, table: tuple[str, str], loaded_only: bool = True) -> DataFrame:
+    """Rows of ``table`` from the latest micro-batch that recomputed each
+    delivery (optionally only deliveries whose latest status is loaded)."""
+    status = warehouse.read(*STATUS)
+    latest = status.groupBy("batch_id").agg(F.max(EPOCH).alias(EPOCH))
+    latest = latest.join(status.select("batch_id", EPOCH, F.col("status").alias("latest_status")),
+                         ["batch_id", EPOCH])
+    if loaded_only:
+        latest = latest.where(F.col("latest_status") == LOADED)
+    return warehouse.read(*table).join(latest.select("batch_id", EPOCH), ["batch_id", EPOCH], "left_semi")
+
+
 def ingested_rows(warehouse: Warehouse) -> DataFrame:
     """Rows of loaded deliveries, as ingested so far."""
     cols = ["batch_id", "line_no"] + fl.SALES_FIELDS
     if not warehouse.exists(*ROWS):
         return warehouse.spark.createDataFrame([], fl.bind_sales_schema())
-    return warehouse.read(*ROWS).where(F.col("status") == LOADED).select(*cols)
+    return _latest(warehouse, ROWS).select(*cols)
+
+
+def quarantined_lines(warehouse: Warehouse) -> DataFrame:
+    """Refused lines of every delivery, as of its latest evaluation."""
+    return _latest(warehouse, REJECTS, loaded_only=False).drop(EPOCH, "status")
 
 
 def daily_order_revenue(warehouse: Warehouse) -> DataFrame:
     """Lines, sales and quantity per order date over loaded deliveries."""
-    return (warehouse.read(*DAILY).where(F.col("status") == LOADED).groupBy("order_date")
+    return (_latest(warehouse, DAILY).groupBy("order_date")
             .agg(F.sum("lines").cast("bigint").alias("lines"), F.sum("sales").cast("bigint").alias("total_sales"),
                  F.sum("quantity").cast("bigint").alias("total_quantity")))
 
 
 def feed_arrivals_hourly(warehouse: Warehouse) -> DataFrame:
-    """Data, good and bad lines and deliveries per arrival hour."""
-    return (warehouse.read(*HOURLY).groupBy("window_start")
+    """Data, good and bad lines and deliveries per arrival hour (every line
+    judged alone; no delivery rule)."""
+    return (_latest(warehouse, HOURLY, loaded_only=False).groupBy("window_start")
             .agg(F.sum("data_lines").cast("bigint").alias("data_lines"),
                  F.sum("good_lines").cast("bigint").alias("good_lines"),
                  F.sum("bad_lines").cast("bigint").alias("bad_lines"),

@@ -87,7 +87,7 @@ def test_incremental_append_is_exactly_once(spark, scratch):
     feed_ingest.append_deliveries(lines, wh, RunSettings())
     ledger = feed_ingest.append_deliveries(lines, wh, RunSettings())
     assert_same_rows(ledger, duck_for(folder), feed_ingest.INCREMENTAL_SALES_FEED_APPEND_SQL)
-    loaded = wh.read("bronze", "sales_feed").select(
+    loaded = feed_ingest.loaded_feed_rows(wh).select(
         "batch_id", "line_no", "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
         "sls_due_dt", "sls_sales", "sls_quantity", "sls_price")
     assert_same_rows(loaded, duck_for(folder), feed_ingest.LOADED_ROWS_SQL)
