@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.dates import calendar_year_age
 from strata.functions.money import derived_price, repaired_amount
@@ -132,16 +131,6 @@ def run_profile(name: str, tables: dict[str, dict[str, DataFrame]]) -> DataFrame
     return q.profile(tables["silver"][table], col)
 
 
-REPORT_SCHEMA = T.StructType([
-    T.StructField("check_id", T.StringType()),
-    T.StructField("check_name", T.StringType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("layer", T.StringType()),
-    T.StructField("violations", T.LongType()),
-    T.StructField("passed", T.BooleanType()),
-])
-
-
 def quality_report(spark: SparkSession, tables: dict[str, dict[str, DataFrame]],
                    settings: RunSettings) -> DataFrame:
     """One row per check with its violation count.

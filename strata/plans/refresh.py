@@ -204,7 +204,6 @@ def _layer_audit_sql(layer: str) -> str:
 
 LOAD_BRONZE_COUNTS_SQL = _layer_audit_sql("bronze")
 LOAD_SILVER_COUNTS_SQL = _layer_audit_sql("silver")
-BUILD_GOLD_LAYER_SQL = None
 
 
 def _gold_layer_sql() -> str:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.dates import int_to_date, month_start, whole_years_between
+from strata.functions.dates import month_start, whole_years_between
 from strata.functions.text import text_key
 from strata.operators.joins import skew_safe_left_join
 from strata.plans.gold import Star
