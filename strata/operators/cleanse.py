@@ -103,4 +103,6 @@ def current_rows(df: DataFrame, end_col: str) -> DataFrame:
 
 
 def stamp_load_time(df: DataFrame, load_ts: dt.datetime, col: str = "dwh_create_date") -> DataFrame:
-    return df.withColumn(col, F.lit(load_ts).cast("timestamp_ntz"))
+    """Stamp every row with the load time (a wall-clock value: the text form
+    keeps it independent of the session and process time zones)."""
+    return df.withColumn(col, F.lit(load_ts.isoformat(sep=" ")).cast("timestamp_ntz"))

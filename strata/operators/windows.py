@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 from collections.abc import Sequence
 
@@ -95,8 +96,15 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], name: str,
                 boundaries.append(b)
     bucket_col = "__key_bucket"
     bucket = F.lit(0)
+    def literal(value, dtype):
+        # Wall-clock timestamps go through their text form, so the session
+        # and process time zones cannot shift a boundary.
+        if isinstance(value, dt.datetime):
+            value = value.isoformat(sep=" ")
+        return F.lit(value).cast(dtype)
+
     for b in boundaries:
-        lit_struct = F.struct(*[F.lit(v).cast(base.schema[c].dataType).alias(c)
+        lit_struct = F.struct(*[literal(v, base.schema[c].dataType).alias(c)
                                 for c, v in zip(order_cols, tuple(b))])
         bucket = bucket + F.when(key >= lit_struct, 1).otherwise(0)
     with_bucket = base.withColumn(bucket_col, bucket.cast("int"))
