@@ -144,6 +144,17 @@ class Star:
                                        self.dim_customers.rows)
         return fact
 
+    @classmethod
+    def from_warehouse(cls, warehouse) -> "Star":
+        """The gold tables a refresh stored, for reports over a large
+        warehouse: the fact is read from storage (with filter and column
+        pruning) instead of being kept in executor memory.  Dimension counts
+        come from the Parquet footers."""
+        customers = warehouse.read("gold", "dim_customers")
+        products = warehouse.read("gold", "dim_products")
+        return cls(Dimension(customers, customers.count()), Dimension(products, products.count()),
+                   warehouse.read("gold", "fact_sales"))
+
 
 def build_star(silver: dict[str, DataFrame], settings: RunSettings) -> Star:
     """Gold from silver DataFrames, dimensions kept for reuse by the fact."""

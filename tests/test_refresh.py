@@ -95,3 +95,15 @@ def test_failure_is_audited_raised_and_restart_recovers(spark, scratch, folder):
     assert restarted.count() == 15
     assert _all_tables(wh) == expected
     assert wh.read("audit", "load_audit").where(F.col("status") == "failed").count() == 1
+
+
+def test_reports_over_stored_gold_equal_in_memory_star(spark, scratch, folder):
+    from strata import jobs
+    from strata.plans import reports
+    from strata.plans.gold import Star
+    wh = _fresh_warehouse(spark, scratch)
+    refresh.refresh_warehouse(spark, _reader(spark, folder), wh, RunSettings())
+    stored = Star.from_warehouse(wh)
+    in_memory = jobs.star(spark, folder, RunSettings())
+    for report in (reports.sales_by_category_country, reports.customer_sales_report, reports.gross_margin_by_category):
+        assert rows_of_spark(report(stored, RunSettings())) == rows_of_spark(report(in_memory, RunSettings()))
