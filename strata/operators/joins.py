@@ -95,3 +95,14 @@ def skew_safe_left_join(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_k
             return nulls.unionByName(hot_part).unionByName(cold_part)
     rest = keyed.join(d, cond(), "left").select(*out_cols)
     return nulls.unionByName(rest)
+
+
+def enrich(master: DataFrame, master_key: Column, sources: Sequence[tuple[DataFrame, Column, Sequence[str]]],
+           max_broadcast_rows: int, hot_share: float = 0.01) -> DataFrame:
+    """Add columns from several sources to a master table, each by a left
+    join on a key expression: every matching source row yields a row, an
+    unmatched master row keeps one row with NULL source columns."""
+    out = master
+    for df, key, cols in sources:
+        out = skew_safe_left_join(out, df, master_key, key, cols, max_broadcast_rows, hot_share)
+    return out

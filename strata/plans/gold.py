@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import text_key
 from strata.operators.cleanse import current_rows, prefer_source
-from strata.operators.joins import left_lookup, skew_safe_left_join
+from strata.operators.joins import enrich, left_lookup, skew_safe_left_join
 from strata.operators.windows import number_rows
 from strata.settings import RunSettings
 
@@ -49,14 +49,10 @@ def dim_customers(crm: DataFrame, erp: DataFrame, loc: DataFrame, settings: RunS
 
     Every matching ERP row yields a row (repeated ERP ids multiply the
     customer); unmatched customers keep one row with NULL attributes."""
-    enriched = skew_safe_left_join(
-        crm, erp.select(F.col("cid").alias("erp_cid"), "bdate", "gen"),
-        text_key("cst_key"), text_key("erp_cid"), ["bdate", "gen"],
-        settings.broadcast_max_rows, settings.hot_key_share)
-    enriched = skew_safe_left_join(
-        enriched, loc.select(F.col("cid").alias("loc_cid"), "cntry"),
-        text_key("cst_key"), text_key("loc_cid"), ["cntry"],
-        settings.broadcast_max_rows, settings.hot_key_share)
+    enriched = enrich(crm, text_key("cst_key"), [
+        (erp.select(F.col("cid").alias("erp_cid"), "bdate", "gen"), text_key("erp_cid"), ["bdate", "gen"]),
+        (loc.select(F.col("cid").alias("loc_cid"), "cntry"), text_key("loc_cid"), ["cntry"]),
+    ], settings.broadcast_max_rows, settings.hot_key_share)
     rows = enriched.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),

@@ -39,6 +39,10 @@ class Warehouse:
         for layer in LAYERS:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
 
+    def define(self, layer: str, table: str, schema) -> DataFrame:
+        """Create (or reset to) an empty table with a fixed schema."""
+        return self.overwrite(self.spark.createDataFrame([], schema), layer, table)
+
     def exists(self, layer: str, table: str) -> bool:
         """Whether the table holds committed data: its folder has at least
         one entry that is not hidden (data files, or partition folders for

@@ -121,3 +121,12 @@ def test_csv_feed_reader_binds_by_position(spark, scratch):
     assert [(r.cid, r.cntry) for r in rows[:3]] == [("AW-0001", " DE "), ('"AW-0002"', None),
                                                     ("AW-0003", "United States")]
     assert rows[3]._bad is not None
+
+
+def test_define_table_creates_an_empty_typed_table(spark, scratch):
+    from strata.sources.feeds import ERP_PX_CAT_G1V2
+    from strata.sources.warehouse import Warehouse
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="define-", dir=scratch))
+    assert not wh.exists("bronze", "erp_px_cat_g1v2")
+    df = wh.define("bronze", "erp_px_cat_g1v2", ERP_PX_CAT_G1V2)
+    assert df.count() == 0 and df.schema.fieldNames() == ERP_PX_CAT_G1V2.fieldNames()
