@@ -95,13 +95,15 @@ def _write_counted(warehouse: Warehouse, df: DataFrame, layer: str, table: str)
 
 
 def _load_layer(spark: SparkSession, warehouse: Warehouse, run_id: str, layer: str,
-                build: Callable[[str], DataFrame]) -> DataFrame:
+                build: Callable[[str], DataFrame], validate: Callable[[str], None] | None = None) -> DataFrame:
     audit = _Audit(spark, warehouse, run_id, layer)
     batch_started, t_batch = _now(), time.monotonic()
     for order, name in enumerate(LOAD_ORDER, start=1):
         started, t0 = _now(), time.monotonic()
         try:
             rows = _write_counted(warehouse, build(name), layer, name)
+            if validate is not None:
+                validate(name)
         except Exception as err:
             audit.record(name, order, None, "failed", started, time.monotonic() - t0, err)
             audit.flush(batch_started, time.monotonic() - t_batch, "failed")
@@ -112,8 +114,13 @@ def _load_layer(spark: SparkSession, warehouse: Warehouse, run_id: str, layer: s
 
 def load_bronze(spark: SparkSession, read_feed: Callable[[str], DataFrame], warehouse: Warehouse,
                 run_id: str | None = None) -> DataFrame:
-    """Copy every feed unchanged into its bronze table, in load order."""
-    return _load_layer(spark, warehouse, run_id or new_run_id(), "bronze", read_feed)
+    """Copy every feed unchanged into its bronze table, in load order.
+
+    ``read_feed`` maps a feed name to its rows; a reader with a ``validate``
+    method (such as ``CsvFeeds``) is asked after each write whether the feed
+    had too many bad rows, which fails the load like any other error."""
+    return _load_layer(spark, warehouse, run_id or new_run_id(), "bronze", read_feed,
+                       getattr(read_feed, "validate", None))
 
 
 def load_silver(spark: SparkSession, warehouse: Warehouse, settings: RunSettings,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import pytest
@@ -107,3 +108,52 @@ def test_reports_over_stored_gold_equal_in_memory_star(spark, scratch, folder):
     in_memory = jobs.star(spark, folder, RunSettings())
     for report in (reports.sales_by_category_country, reports.customer_sales_report, reports.gross_margin_by_category):
         assert rows_of_spark(report(stored, RunSettings())) == rows_of_spark(report(in_memory, RunSettings()))
+
+
+def _write_csv_feeds(spark, folder, target):
+    from strata.sources.feeds import CSV_FILES, FEED_SCHEMAS
+    import glob
+    import shutil
+    for name, file_name in CSV_FILES.items():
+        out = os.path.join(target, "_" + name)
+        (read_table(spark, folder, name).coalesce(1).write.option("header", True).option("quote", "\u0000")
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("emptyValue", "").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(out))
+        shutil.copy(glob.glob(os.path.join(out, "part-*.csv"))[0], os.path.join(target, file_name))
+    return FEED_SCHEMAS
+
+
+def test_bronze_from_csv_files_equals_bronze_from_tables(spark, scratch, folder):
+    import os as _os
+    from strata.sources.feeds import CsvFeeds
+    target = tempfile.mkdtemp(prefix="csv-feeds-", dir=scratch)
+    _write_csv_feeds(spark, folder, target)
+    wh = _fresh_warehouse(spark, scratch)
+    feeds = CsvFeeds(spark, target)
+    audit = refresh.load_bronze(spark, feeds, wh)
+    assert audit.where("status = 'ok'").count() == 6
+    for name in LOAD_ORDER:
+        assert feeds.bad_rows(name) == 0
+        # CSV has no empty string apart from NULL: both read back as NULL.
+        expected = read_table(spark, folder, name)
+        expected = expected.select(*[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c)
+                                     if t == "string" else F.col(c) for c, t in expected.dtypes])
+        assert rows_of_spark(wh.read("bronze", name)) == rows_of_spark(expected), name
+    assert _os.path.isdir(target)
+
+
+def test_csv_feed_with_too_many_bad_rows_fails_the_load(spark, scratch, folder):
+    from strata.sources.feeds import CSV_FILES, CsvFeeds
+    target = tempfile.mkdtemp(prefix="csv-bad-", dir=scratch)
+    _write_csv_feeds(spark, folder, target)
+    # Made-up corrupt rows for the test: ids that are not numbers.
+    with open(os.path.join(target, CSV_FILES["crm_prd_info"]), "a", encoding="utf-8") as f:
+        for i in range(11):
+            f.write(f"not-a-number-{i},XX-YY-1,name,1,M,2020-01-01 00:00:00,\n")
+    wh = _fresh_warehouse(spark, scratch)
+    feeds = CsvFeeds(spark, target)
+    with pytest.raises(ValueError):
+        refresh.load_bronze(spark, feeds, wh)
+    audit = wh.read("audit", "load_audit")
+    assert [r.table_name for r in audit.where("status = 'failed'").collect()] == ["crm_prd_info"]
+    assert feeds.bad_rows("crm_prd_info") == 11
