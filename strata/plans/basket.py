@@ -21,9 +21,14 @@ MIN_PAIR_ORDERS = 2
 
 
 def baskets(sales: DataFrame) -> DataFrame:
-    """One row per order number with its distinct products (canonical keys)."""
+    """One row per order number with its distinct products (canonical keys).
+
+    (order, product) pairs are deduplicated first, shuffled by both columns,
+    so even an order holding a large share of all lines gathers only its
+    distinct products."""
     lines = sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-    return lines.groupBy("sls_ord_num").agg(F.array_distinct(F.collect_list(text_key("sls_prd_key"))).alias("items"))
+    pairs = lines.select("sls_ord_num", text_key("sls_prd_key").alias("item")).distinct()
+    return pairs.groupBy("sls_ord_num").agg(F.collect_list("item").alias("items"))
 
 
 def frequent_pairs(sales: DataFrame, min_share: float = MIN_SUPPORT_SHARE,
