@@ -31,6 +31,7 @@ def test_feed_job_matches_sql(spark, name, sql, scale):
 
 
 def _lines(spark, rows):
+    """Feed lines made up for the test: one arrival per line, one hour apart per delivery."""
     t0 = dt.datetime(2024, 1, 1, 8)
     data = [(b, name, n, t0 + dt.timedelta(hours=b, seconds=n), text) for b, name, n, text in rows]
     return spark.createDataFrame(data, SALES_FEED_LINES)

@@ -67,6 +67,7 @@ def test_gender_preference(spark):
 
 
 def test_newest_customer_version_and_version_end_dates(spark):
+    # Customers and product versions made up for the test.
     rows = [(1, "AW1", "Old", "A", "S", "F", dt.date(2020, 1, 1)), (1, "AW1", "New ", "A", "S", "F", dt.date(2020, 2, 1)),
             (1, "AW1", "Null", "A", "S", "F", None), (2, "AW2", "Only", "B", "M", "M", None),
             (None, "AW3", "NoId", "C", "M", "M", dt.date(2020, 1, 1))]
