@@ -12,7 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.compression_bands import add_quality
+from strata.llm.frames import shared_folder
+from strata.llm.sequence_packing import pack_documents
+from strata.llm.shards import shuffle_into_shards
 from strata.llm.source_mix import mix_sources
+from strata.llm.token_records import read_token_records, write_token_records
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,3 +37,33 @@ def weighted_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a mix of the sources by weight takes."""
     mix = mix_sources(documents(spark, folder).select("doc_id", "text", "source"))
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+
+
+def token_record_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode every document into record files, read them back and tell where each document's ids lie."""
+    files = shared_folder(spark, "token-records")
+    write_token_records(documents(spark, folder), files, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    records = read_token_records(spark, files)
+    return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def uniform_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of every document after a uniform shuffle into eight shards of equal row counts."""
+    placed = shuffle_into_shards(documents(spark, folder).select("doc_id", "text"), shards=8)
+    text = F.encode(F.coalesce("text", F.lit("")), "UTF-8")
+    return placed.select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The sequence and offset of every piece of every document, packed to 4096 tokens."""
+    pieces = pack_documents(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), end_id=2)
+    columns = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"]
+    return pieces.select(*columns)
