@@ -8,21 +8,29 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.compression_bands import add_quality
 from strata.llm.frames import shared_folder
+from strata.llm.language_kernel import add_language, fit_languages
+from strata.llm.license_scan import add_licenses
 from strata.llm.sequence_packing import pack_documents
 from strata.llm.shards import shuffle_into_shards
 from strata.llm.source_mix import mix_sources
 from strata.llm.token_records import read_token_records, write_token_records
+from strata.llm.toxicity import THRESHOLD, ToxicityModel, add_toxicity, fit_toxicity
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def held_out() -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
 def tokenizer_file(name: str) -> str:
     """Path of a vocabulary file in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -67,3 +75,31 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pack_documents(documents(spark, folder), tokenizer_file("word_bpe_49k.json"), end_id=2)
     columns = ["doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"]
     return pieces.select(*columns)
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence texts in every document, and the best match's licence."""
+    found = add_licenses(documents(spark, folder).select("doc_id", "text"))
+    best = F.try_element_at("licenses", F.lit(1))
+    return found.select("doc_id", best["license"].alias("license"), best["dice"].alias("dice"), "licenses")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from the documents that aren't held out."""
+    docs = documents(spark, folder)
+    model = fit_languages(docs.where(~held_out()).select("doc_id", "text", "lang"))
+    found = add_language(docs.select("doc_id", "text"), model)
+    return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel | None:
+    """A model learned from the labels of documents that aren't held out."""
+    labels = spark.read.parquet(f"{folder}/labels.parquet").where(~held_out())
+    return fit_toxicity(documents(spark, folder), labels)
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document and whether it counts as toxic."""
+    found = add_toxicity(documents(spark, folder).select("doc_id", "text"), toxicity_model(spark, folder))
+    predicted = (F.col("score") >= THRESHOLD).cast("int")
+    return found.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
