@@ -15,6 +15,7 @@ from strata.llm.compression_bands import add_quality
 from strata.llm.frames import shared_folder
 from strata.llm.language_kernel import add_language, fit_languages
 from strata.llm.license_scan import add_licenses
+from strata.llm.near_duplicates import near_duplicate_groups
 from strata.llm.sequence_packing import pack_documents
 from strata.llm.shards import shuffle_into_shards
 from strata.llm.source_mix import mix_sources
@@ -103,3 +104,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     found = add_toxicity(documents(spark, folder).select("doc_id", "text"), toxicity_model(spark, folder))
     predicted = (F.col("score") >= THRESHOLD).cast("int")
     return found.select("doc_id", held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document: those whose sets of four-word shingles are 85% equal, directly or through others."""
+    return near_duplicate_groups(documents(spark, folder), words=4, least=(85, 100))
