@@ -176,5 +176,5 @@ def add_quality(docs: DataFrame, text: str = "text", rules: QualityRules = Quali
 
 def passing_documents(docs: DataFrame, text: str = "text", rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that meet all rules, with the columns they came with."""
-    marked = docs.withColumn("__row", F.struct("*")).select("__row", F.col(text))
-    return add_quality(marked, text, rules).where("kept").select("__row.*")
+    marked = docs.select(F.struct("*").alias("__doc"), F.col(text))
+    return add_quality(marked, text, rules).where("kept").select("__doc.*")

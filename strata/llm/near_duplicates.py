@@ -183,3 +183,15 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, least: tuple[int, int
     named = named.withColumnRenamed("component", "c")
     out = grouped.withColumn("component", whole).join(named, (F.col("component") == F.col("c")) & (F.col("n_shingles") > 0), "left")
     return out.select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, words: int = 5, least: tuple[int, int] = (80, 100)) -> DataFrame:
+    """Keep one document of each group of near-duplicates, with the columns it came with.
+
+    Rows are told apart by their place, so repeated rows and repeated or null
+    doc_ids are handled like any others. Documents without words all stay.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("__row"), F.struct("*").alias("__doc")), "rows")
+    groups = near_duplicate_groups(rows.select(F.col("__row").alias("doc_id"), "__doc.text"), words, least)
+    copies = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("__row")), "copies")
+    return join_small(rows, copies, ["__row"], "left_anti").select("__doc.*")

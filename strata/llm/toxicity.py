@@ -230,3 +230,9 @@ def add_toxicity(docs: DataFrame, model: ToxicityModel | None, text: str = "text
         return pa.array(model.scores(column))
 
     return docs.withColumn("score", score.asNondeterministic()(F.col(text)))
+
+
+def inoffensive_documents(docs: DataFrame, model: ToxicityModel | None, threshold: float = THRESHOLD) -> DataFrame:
+    """The documents that score below the threshold, with the columns they came with."""
+    marked = docs.select(F.struct("*").alias("__doc"), "text")
+    return add_toxicity(marked, model).where(F.col("score") < threshold).select("__doc.*")
