@@ -1,7 +1,7 @@
 """Fingerprints that tell in which passages two versions of a text differ.
 
-A text is the set of its passages (lines, cut again after sentences), each
-known by a 64-bit digest. An invertible Bloom lookup table adds every digest to
+A text is the set of its paragraphs, each known by a 64-bit digest. A short
+text, which may have a single paragraph, has its sentences besides. An invertible Bloom lookup table adds every digest to
 one cell in each of three groups of cells; a cell keeps the count of its
 digests, their exclusive or, and that of their check values. Subtracting the
 cells of two texts leaves only what differs. A cell with one digest left gives
@@ -20,22 +20,26 @@ from pyspark.sql import functions as F
 
 from strata.llm.frames import stored
 
-#: Where a text is cut into passages.
-PASSAGE_ENDS = r"\n|(?<=[.!?]) "
+#: Texts of fewer characters are also cut into sentences, at these places.
+SHORT_CHARS = 2_000
+SENTENCE_ENDS = r"\n|(?<=[.!?]) "
 #: A table has three groups of eight cells; three bits of the check value choose the cell in each group.
 CELLS = "array(" + ", ".join(f"struct({3 * g} AS shift, {c} AS place)" for g in range(3) for c in range(8)) + ")"
 #: Cells are taken apart in at most so many rounds.
-ROUNDS = 6
+ROUNDS = 8
 #: One table is meant for so many digests, of both texts together.
-TABLE_DIGESTS = 12
+TABLE_DIGESTS = 8
 
 _EMPTY = "struct(0 AS count, 0L AS key, 0L AS check)"
 
 
 def passages(text: Column) -> Column:
     """The distinct digests of a text's passages. A null or empty text has none."""
-    parts = F.filter(F.split(F.coalesce(text, F.lit("")), PASSAGE_ENDS), lambda p: p != "")
-    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
+    text = F.coalesce(text, F.lit(""))
+    paragraphs = F.split(text, "\n")
+    short = F.length(text) < SHORT_CHARS
+    parts = F.when(short, F.concat(paragraphs, F.split(text, SENTENCE_ENDS))).otherwise(paragraphs)
+    return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
 def _added(start: str, items: str, cell: str) -> str:
