@@ -17,7 +17,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words a worker remembers before it drops the less used half.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
 
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 _PUNCTUATION = ",.;:!?"

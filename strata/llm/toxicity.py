@@ -27,8 +27,8 @@ HIDDEN = 8
 #: Lengths in bytes of the character n-grams.
 GRAMS = (3, 4, 5)
 #: The network learns from at most so many documents of either label, none longer than so many bytes.
-SAMPLE_DOCS = 1_200
-SAMPLE_BYTES = 10_000
+SAMPLE_DOCS = 800
+SAMPLE_BYTES = 8_000
 #: Documents with a higher score count as toxic.
 THRESHOLD = 0.3
 FOLDS = 4
