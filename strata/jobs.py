@@ -196,8 +196,8 @@ def silver_quality_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
     from strata.plans.checks import quality_report
     settings = _settings(spark)
     report = quality_report(spark, layer_frames(spark, feeds_dir, settings), settings)
-    wh = source_warehouse(spark, feeds_dir)
-    return wh.overwrite(report, "audit", "quality_results")
+    from strata.plans.refresh import append_quality_results, new_run_id
+    return append_quality_results(source_warehouse(spark, feeds_dir), report, new_run_id())
 
 
 def check_gold_referential_integrity(spark: SparkSession, feeds_dir: str) -> DataFrame:
@@ -345,30 +345,25 @@ def load_bronze(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def load_silver(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Rebuild the six silver tables from bronze (loading bronze first when
-    this source has none yet); returns the silver audit rows."""
-    from strata.plans.feeds_check import bronze_present
+    """Load bronze, so that it equals the feeds, and rebuild the six silver
+    tables from it; returns the silver audit rows."""
     from strata.plans.refresh import load_bronze as run_bronze
     from strata.plans.refresh import load_silver as run
     wh = source_warehouse(spark, feeds_dir)
-    if not bronze_present(wh):
-        run_bronze(spark, _feed_reader(spark, feeds_dir), wh)
+    run_bronze(spark, _feed_reader(spark, feeds_dir), wh)
     return run(spark, wh, _settings(spark))
 
 
 def build_gold_layer(spark: SparkSession, feeds_dir: str) -> DataFrame:
-    """Materialise and publish the gold star from this source's silver tables
-    (loading bronze and silver first when missing)."""
-    from strata.plans.feeds_check import bronze_present, silver_present
+    """Materialise and publish the gold star, loading bronze and silver first
+    so that they equal the feeds."""
     from strata.plans.refresh import build_gold_layer as run
     from strata.plans.refresh import load_bronze as run_bronze
     from strata.plans.refresh import load_silver as run_silver
     settings = _settings(spark)
     wh = source_warehouse(spark, feeds_dir)
-    if not bronze_present(wh):
-        run_bronze(spark, _feed_reader(spark, feeds_dir), wh)
-    if not silver_present(wh):
-        run_silver(spark, wh, settings)
+    run_bronze(spark, _feed_reader(spark, feeds_dir), wh)
+    run_silver(spark, wh, settings)
     return run(spark, wh, settings)
 
 
@@ -468,8 +463,7 @@ def repeat_purchase_propensity(spark: SparkSession, feeds_dir: str) -> DataFrame
     """Each customer's probability of ordering again within 90 days."""
     from strata.plans.models import repeat_purchase_propensity as model
     settings = _settings(spark)
-    scored, _ = model(star(spark, feeds_dir, settings), settings)
-    return scored
+    return model(star(spark, feeds_dir, settings), settings)
 
 
 def monthly_revenue_forecast(spark: SparkSession, feeds_dir: str) -> DataFrame:

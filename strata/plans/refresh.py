@@ -61,8 +61,8 @@ def _now() -> dt.datetime:
 
 def _error_fields(err: Exception) -> tuple[str | None, str | None, str]:
     if isinstance(err, PySparkException):
-        return err.getCondition(), err.getSqlState(), str(err)[:2000]
-    return type(err).__name__, None, str(err)[:2000]
+        return err.getCondition(), err.getSqlState(), str(err)
+    return type(err).__name__, None, str(err)
 
 
 class _Audit:
@@ -131,33 +131,53 @@ def load_silver(spark: SparkSession, warehouse: Warehouse, settings: RunSettings
     return _load_layer(spark, warehouse, run_id or new_run_id(), "silver", build)
 
 
-def build_gold_layer(spark: SparkSession, warehouse: Warehouse, settings: RunSettings) -> DataFrame:
+def build_gold_layer(spark: SparkSession, warehouse: Warehouse, settings: RunSettings,
+                     run_id: str | None = None) -> DataFrame:
     """Store both dimensions, then the fact against the stored keys, and
-    publish the three tables as gold.<name>."""
+    publish the three tables as gold.<name>.  Every table is audited, also
+    when it fails."""
+    audit = _Audit(spark, warehouse, run_id or new_run_id(), "gold")
+    batch_started, t_batch = _now(), time.monotonic()
     s = {name: warehouse.read("silver", name) for name in LOAD_ORDER}
-    customers = gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], settings)
-    products = gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings)
-    counts = {}
-    counts["dim_customers"] = _write_counted(warehouse, customers.df, "gold", "dim_customers")
-    counts["dim_products"] = _write_counted(warehouse, products.df, "gold", "dim_products")
-    stored_c = gold.Dimension(warehouse.read("gold", "dim_customers"), counts["dim_customers"])
-    stored_p = gold.Dimension(warehouse.read("gold", "dim_products"), counts["dim_products"])
-    fact = gold.fact_sales(s["crm_sales_details"], stored_p, stored_c, settings)
-    counts["fact_sales"] = _write_counted(warehouse, fact, "gold", "fact_sales")
-    for name, _ in GOLD_TABLES:
-        warehouse.publish("gold", name)
+    counts: dict[str, int] = {}
+
+    def stored(name: str) -> gold.Dimension:
+        return gold.Dimension(warehouse.read("gold", name), counts[name])
+
+    builds = {
+        "dim_customers": lambda: gold.dim_customers(
+            s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"], settings).df,
+        "dim_products": lambda: gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], settings).df,
+        "fact_sales": lambda: gold.fact_sales(
+            s["crm_sales_details"], stored("dim_products"), stored("dim_customers"), settings),
+    }
+    for order, (name, build) in enumerate(builds.items(), start=1):
+        started, t0 = _now(), time.monotonic()
+        try:
+            counts[name] = _write_counted(warehouse, build(), "gold", name)
+            warehouse.publish("gold", name)
+        except Exception as err:
+            audit.record(name, order, None, "failed", started, time.monotonic() - t0, err)
+            audit.flush(batch_started, time.monotonic() - t_batch, "failed")
+            raise
+        audit.record(name, order, counts[name], "ok", started, time.monotonic() - t0)
+    audit.flush(batch_started, time.monotonic() - t_batch, "ok")
     rows = [(name, n_cols, counts[name]) for name, n_cols in GOLD_TABLES]
     return spark.createDataFrame(rows, "table_name string, n_columns int, row_count bigint")
 
 
+def append_quality_results(warehouse: Warehouse, report: DataFrame, run_id: str) -> DataFrame:
+    """Add a run's check results to audit/quality_results and return them as stored."""
+    warehouse.append(report.withColumn("run_id", F.lit(run_id)), "audit", "quality_results")
+    return warehouse.read("audit", "quality_results").where(F.col("run_id") == run_id).drop("run_id")
+
+
 def store_quality_results(spark: SparkSession, warehouse: Warehouse, settings: RunSettings,
                           run_id: str) -> DataFrame:
     """Run the silver and bronze checks over the stored tables and append the
     results, tagged with the run, to audit/quality_results."""
     tables = {layer: {name: warehouse.read(layer, name) for name in LOAD_ORDER} for layer in ("bronze", "silver")}
-    report = checks.quality_report(spark, tables, settings)
-    warehouse.append(report.withColumn("run_id", F.lit(run_id)), "audit", "quality_results")
-    return report
+    return append_quality_results(warehouse, checks.quality_report(spark, tables, settings), run_id)
 
 
 def refresh_warehouse(spark: SparkSession, read_feed: Callable[[str], DataFrame], warehouse: Warehouse,
@@ -168,7 +188,7 @@ def refresh_warehouse(spark: SparkSession, read_feed: Callable[[str], DataFrame]
     warehouse.provision()
     bronze = load_bronze(spark, read_feed, warehouse, run_id)
     silver_rows = load_silver(spark, warehouse, settings, run_id)
-    gold_rows = build_gold_layer(spark, warehouse, settings)
+    gold_rows = build_gold_layer(spark, warehouse, settings, run_id)
     store_quality_results(spark, warehouse, settings, run_id)
     layer_rows = bronze.unionByName(silver_rows).select(
         "layer", "table_name", F.col("rows_loaded").alias("row_count"))

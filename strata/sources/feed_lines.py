@@ -38,7 +38,7 @@ def strip_carriage_return(col: Column) -> Column:
 
 def _number_ok(field: Column, dtype: T.DataType) -> Column:
     """Empty, or an optional minus sign and digits that fit ``dtype``."""
-    digits = field.rlike(r"^-?[0-9]+$")
+    digits = field.rlike(r"^-?[0-9]+\z")
     fits = field.try_cast(dtype).isNotNull()
     return (field == F.lit("")) | (digits & fits)
 

@@ -1,7 +1,12 @@
 """Warehouse storage: bronze, silver and gold tables as Parquet folders.
 
-Each table lives at ``<root>/<layer>/<table>``.  A full refresh overwrites
-the folder; a table is published under ``<layer>.<table>`` in the session
+Each table lives at ``<root>/<layer>/<table>``.  Every write goes to a new
+folder in there, named by its time, and counts once it is complete: a full
+refresh starts the table anew, an append adds to it.  Runs that overlap thus
+never touch each other's files, and readers always find a whole table.
+Folders of earlier refreshes stay until an operator removes them.  Tables
+that are replaced by partition keep their partitions in the folder itself.  A
+table is published under ``<layer>.<table>`` in the session
 catalog so analysts can query it by name.  The root is an argument, or the
 session setting ``strata.warehouse.dir``, or a ``strata`` folder inside
 Spark's own warehouse directory.
@@ -10,11 +15,14 @@ Spark's own warehouse directory.
 from __future__ import annotations
 
 import os
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("bronze", "silver", "gold")
+_REFRESH, _APPEND = "-refresh", "-append"
 CONF_WAREHOUSE_DIR = "strata.warehouse.dir"
 
 
@@ -43,24 +51,39 @@ class Warehouse:
         """Create (or reset to) an empty table with a fixed schema."""
         return self.overwrite(self.spark.createDataFrame([], schema), layer, table)
 
-    def exists(self, layer: str, table: str) -> bool:
-        """Whether the table holds committed data: its folder has at least
-        one entry that is not hidden (data files, or partition folders for
-        tables written by partition)."""
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path(layer, table))
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+    def _list(self, folder: str) -> list[str]:
+        """Names in a folder that are not hidden; none if it doesn't exist."""
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(folder)
+        fs = path.getFileSystem(self.spark._jsc.hadoopConfiguration())
         if not fs.exists(path):
-            return False
-        return any(not st.getPath().getName().startswith(("_", ".")) for st in fs.listStatus(path))
+            return []
+        return sorted(n for st in fs.listStatus(path) if not (n := st.getPath().getName()).startswith("."))
+
+    def folders(self, layer: str, table: str) -> list[str]:
+        """The folders that make up the table now: those of its last complete
+        refresh and of the appends since, or its own if it is partitioned."""
+        root = self.path(layer, table)
+        names = self._list(root)
+        writes = [n for n in names if n.endswith((_REFRESH, _APPEND)) and "_SUCCESS" in self._list(f"{root}/{n}")]
+        if writes:
+            last = max((i for i, n in enumerate(writes) if n.endswith(_REFRESH)), default=0)
+            return [f"{root}/{n}" for n in writes[last:]]
+        return [root] if any(not n.startswith("_") and not n.endswith((_REFRESH, _APPEND)) for n in names) else []
+
+    def _new_folder(self, layer: str, table: str, kind: str) -> str:
+        return f"{self.path(layer, table)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{kind}"
+
+    def exists(self, layer: str, table: str) -> bool:
+        """Whether the table holds committed data."""
+        return bool(self.folders(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        return self.spark.read.parquet(*(self.folders(layer, table) or [self.path(layer, table)]))
 
     def overwrite_only(self, df: DataFrame, layer: str, table: str) -> None:
         """Full refresh: replace the table's rows.  A failed write leaves the
-        table empty; rerunning the refresh restores it."""
-        df.write.mode("overwrite").parquet(self.path(layer, table))
+        table as it was."""
+        df.write.parquet(self._new_folder(layer, table, _REFRESH))
 
     def overwrite(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Full refresh, then read the stored rows back."""
@@ -76,21 +99,17 @@ class Warehouse:
         (df.hint("rebalance", *partition_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(layer, table)))
 
-    def append_partitioned(self, df: DataFrame, layer: str, table: str, partition_by: list[str]) -> None:
-        df.hint("rebalance", *partition_by).write.mode("append").partitionBy(*partition_by).parquet(
-            self.path(layer, table))
-
     def scoped(self, name: str) -> "Warehouse":
         """A separate warehouse under this one, for one named source."""
         return Warehouse(self.spark, f"{self.root.rstrip('/')}/sources/{name}")
 
     def append(self, df: DataFrame, layer: str, table: str) -> None:
-        df.write.mode("append").parquet(self.path(layer, table))
+        df.write.parquet(self._new_folder(layer, table, _APPEND))
 
     def publish(self, layer: str, table: str) -> str:
         """Make the stored table readable as ``layer.table``."""
         self.provision()
         name = f"{layer}.{table}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path=self.path(layer, table), source="parquet")
+        folder = self.folders(layer, table)[-1]
+        self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{folder}`")
         return name

@@ -53,8 +53,9 @@ def test_segments_use_exact_rfm_and_separate_customers(spark):
 def test_propensity_beats_chance_on_held_out_customers(spark):
     folder = data_dir("sf0.01")
     settings = RunSettings()
-    scored, auc = models.repeat_purchase_propensity(jobs.star(spark, folder, settings), settings)
-    assert auc > 0.55
+    star = jobs.star(spark, folder, settings)
+    assert models.propensity_quality(star, settings) > 0.55
+    scored = models.repeat_purchase_propensity(star, settings)
     probs = [r.propensity for r in scored.collect()]
     assert probs and all(0.0 <= p <= 1.0 for p in probs)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,8 +90,8 @@ def test_failure_is_audited_raised_and_restart_recovers(spark, scratch, folder):
     failed = audit.where(F.col("status") == "failed").collect()
     assert [(r.layer, r.table_name) for r in failed] == [("bronze", "erp_cust_az12")]
     assert failed[0].error_message
-    # The failed full refresh leaves its table empty (no stored rows).
-    assert not wh.exists("bronze", "erp_cust_az12") or wh.read("bronze", "erp_cust_az12").count() == 0
+    # The failed full refresh leaves its table as the last complete one stored it.
+    assert rows_of_spark(wh.read("bronze", "erp_cust_az12")) == expected[("bronze", "erp_cust_az12")]
 
     restarted = refresh.restart_refresh(spark, _reader(spark, folder), wh, settings)
     assert restarted.count() == 15
@@ -157,3 +158,13 @@ def test_csv_feed_with_too_many_bad_rows_fails_the_load(spark, scratch, folder):
     audit = wh.read("audit", "load_audit")
     assert [r.table_name for r in audit.where("status = 'failed'").collect()] == ["crm_prd_info"]
     assert feeds.bad_rows("crm_prd_info") == 11
+
+
+def test_two_refreshes_at_once_leave_complete_tables(spark, folder, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    with ThreadPoolExecutor(2) as pool:
+        runs = [pool.submit(refresh.load_bronze, spark, _reader(spark, folder), wh) for _ in range(2)]
+        assert all(r.result().count() == 6 for r in runs)
+    for name in LOAD_ORDER:
+        assert wh.read("bronze", name).count() == read_table(spark, folder, name).count()
+    assert wh.read("audit", "load_audit").count() == 12
