@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -88,22 +88,18 @@ class _Audit:
 
 
 def _write_counted(warehouse: Warehouse, df: DataFrame, layer: str, table: str) -> int:
-    """Overwrite a table and count its rows while writing."""
-    obs = Observation(f"{layer}_{table}_{uuid.uuid4().hex[:8]}")
-    warehouse.overwrite_only(df.observe(obs, F.count(F.lit(1)).alias("rows")), layer, table)
-    return int(obs.get["rows"])
+    """Overwrite a table and count its stored rows, which needs only the files' footers."""
+    return warehouse.spark.read.parquet(warehouse.overwrite_only(df, layer, table)).count()
 
 
 def _load_layer(spark: SparkSession, warehouse: Warehouse, run_id: str, layer: str,
-                build: Callable[[str], DataFrame], validate: Callable[[str], None] | None = None) -> DataFrame:
+                build: Callable[[str], DataFrame]) -> DataFrame:
     audit = _Audit(spark, warehouse, run_id, layer)
     batch_started, t_batch = _now(), time.monotonic()
     for order, name in enumerate(LOAD_ORDER, start=1):
         started, t0 = _now(), time.monotonic()
         try:
             rows = _write_counted(warehouse, build(name), layer, name)
-            if validate is not None:
-                validate(name)
         except Exception as err:
             audit.record(name, order, None, "failed", started, time.monotonic() - t0, err)
             audit.flush(batch_started, time.monotonic() - t_batch, "failed")
@@ -116,11 +112,10 @@ def load_bronze(spark: SparkSession, read_feed: Callable[[str], DataFrame], ware
                 run_id: str | None = None) -> DataFrame:
     """Copy every feed unchanged into its bronze table, in load order.
 
-    ``read_feed`` maps a feed name to its rows; a reader with a ``validate``
-    method (such as ``CsvFeeds``) is asked after each write whether the feed
-    had too many bad rows, which fails the load like any other error."""
-    return _load_layer(spark, warehouse, run_id or new_run_id(), "bronze", read_feed,
-                       getattr(read_feed, "validate", None))
+    ``read_feed`` maps a feed name to its rows; an error that it raises, such
+    as too many bad rows in ``CsvFeeds``, fails the load before the table is
+    replaced."""
+    return _load_layer(spark, warehouse, run_id or new_run_id(), "bronze", read_feed)
 
 
 def load_silver(spark: SparkSession, warehouse: Warehouse, settings: RunSettings,

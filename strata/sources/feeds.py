@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -137,30 +137,26 @@ class CsvFeeds:
     """Reads the six feeds from comma-separated files in one folder.
 
     Rows that do not fit the schema are left out of the load and counted
-    while the good rows are written (an ``Observation``, so no extra pass
-    over the file); ``validate`` then fails the load of a feed with more than
-    ``max_bad_rows`` such rows.
+    before any row is written, in one more pass over the file. A feed with
+    more than ``max_bad_rows`` such rows fails.
     """
 
     def __init__(self, spark: SparkSession, folder: str, max_bad_rows: int = MAX_BAD_ROWS,
                  files: dict[str, str] | None = None):
         self.spark, self.folder, self.max_bad_rows = spark, folder, max_bad_rows
         self.files = files or CSV_FILES
-        self._observed = {}
+        self._bad: dict[str, int] = {}
 
     def __call__(self, name: str) -> DataFrame:
         df = read_feed_csv(self.spark, os.path.join(self.folder, self.files[name]), FEED_SCHEMAS[name],
                            bad_rows_col=_BAD)
-        obs = Observation(f"bad_rows_{name}_{uuid.uuid4().hex[:8]}")
-        self._observed[name] = obs
-        counted = df.observe(obs, F.count_if(F.col(_BAD).isNotNull()).alias("bad"))
-        return counted.where(F.col(_BAD).isNull()).drop(_BAD)
-
-    def bad_rows(self, name: str) -> int:
-        return int(self._observed[name].get["bad"])
-
-    def validate(self, name: str) -> None:
-        bad = self.bad_rows(name)
+        # The hash makes the reader parse every column, so that each bad one counts.
+        bad = df.agg(F.count_if(F.col(_BAD).isNotNull()), F.max(F.hash("*"))).first()[0]
+        self._bad[name] = bad
         if bad > self.max_bad_rows:
             raise ValueError(f"{self.files[name]}: {bad} rows do not fit the schema "
                              f"(at most {self.max_bad_rows} allowed)")
+        return df.where(F.col(_BAD).isNull()).drop(_BAD)
+
+    def bad_rows(self, name: str) -> int:
+        return self._bad[name]

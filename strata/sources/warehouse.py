@@ -80,10 +80,12 @@ class Warehouse:
     def read(self, layer: str, table: str) -> DataFrame:
         return self.spark.read.parquet(*(self.folders(layer, table) or [self.path(layer, table)]))
 
-    def overwrite_only(self, df: DataFrame, layer: str, table: str) -> None:
+    def overwrite_only(self, df: DataFrame, layer: str, table: str) -> str:
         """Full refresh: replace the table's rows.  A failed write leaves the
-        table as it was."""
-        df.write.parquet(self._new_folder(layer, table, _REFRESH))
+        table as it was.  Returns the folder written."""
+        folder = self._new_folder(layer, table, _REFRESH)
+        df.write.parquet(folder)
+        return folder
 
     def overwrite(self, df: DataFrame, layer: str, table: str) -> DataFrame:
         """Full refresh, then read the stored rows back."""
