@@ -1,14 +1,16 @@
 """Fingerprints that tell in which passages two versions of a text differ.
 
-A text is the set of its paragraphs, each known by a 64-bit digest. A short
-text, which may have a single paragraph, has its sentences besides. An invertible Bloom lookup table adds every digest to
-one cell in each of three groups of cells; a cell keeps the count of its
-digests, their exclusive or, and that of their check values. Subtracting the
-cells of two texts leaves only what differs. A cell with one digest left gives
-it away; taking it out of its other cells uncovers more, until all are empty.
-If they don't get empty, the comparison starts again with twice the tables.
-
-Everything here is made of Spark's own functions.
+A text is the set of its paragraphs, each known by a 64-bit digest. A text that
+is short or has few paragraphs has its sentences besides. An invertible Bloom
+lookup table adds every digest to one cell in each of three groups of cells; a
+cell keeps the count of its digests, their exclusive or, and that of their check
+values. Subtracting the cells of two texts leaves only what differs. A cell with
+one digest left gives it away; taking it out of its other cells uncovers more,
+until all are empty. Texts whose cells don't get empty are compared again with
+twice as many.
+
+Cells are rows, so a text of any length costs as much as its passages, and
+everything here is made of Spark's own functions.
 """
 
 from __future__ import annotations
@@ -20,92 +22,134 @@ from pyspark.sql import functions as F
 
 from strata.llm.frames import stored
 
-#: Texts of fewer characters are also cut into sentences, at these places.
+#: Texts of fewer characters or fewer paragraphs are also cut into sentences, at these places.
 SHORT_CHARS = 2_000
+FEW_PARAGRAPHS = 8
 SENTENCE_ENDS = r"\n|(?<=[.!?]) "
-#: A table has three groups of eight cells; three bits of the check value choose the cell in each group.
-CELLS = "array(" + ", ".join(f"struct({3 * g} AS shift, {c} AS place)" for g in range(3) for c in range(8)) + ")"
-#: Cells are taken apart in at most so many rounds.
-ROUNDS = 8
-#: One table is meant for so many digests, of both texts together.
-TABLE_DIGESTS = 8
+#: Each digest has one cell in each of so many groups.
+GROUPS = 3
+#: A group has as many cells as both texts have digests, and so many more.
+SPARE_CELLS = 16
+#: Cells are taken apart in at most so many rounds, each going through all groups.
+ROUNDS = 2
+#: Cells in each group of a fingerprint.
+FINGERPRINT_CELLS = 8
 
-_EMPTY = "struct(0 AS count, 0L AS key, 0L AS check)"
+#: Where digests that cells have given away are kept, beside the groups from 0 on.
+_FOUND = GROUPS
+_CELL = ["row", "pair", "cells", "group", "place"]
 
 
 def passages(text: Column) -> Column:
     """The distinct digests of a text's passages. A null or empty text has none."""
     text = F.coalesce(text, F.lit(""))
     paragraphs = F.split(text, "\n")
-    short = F.length(text) < SHORT_CHARS
+    short = (F.length(text) < SHORT_CHARS) | (F.size(paragraphs) < FEW_PARAGRAPHS)
     parts = F.when(short, F.concat(paragraphs, F.split(text, SENTENCE_ENDS))).otherwise(paragraphs)
     return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
-def _added(start: str, items: str, cell: str) -> str:
-    """SQL for a cell's content after adding those items that belong into it."""
-    own = f"filter({items}, i -> (shiftright(i.check, {cell}.shift) & 7) = {cell}.place)"
-    return f"aggregate({own}, {start}, (s, i) -> struct(s.count + i.count AS count, s.key ^ i.key AS key, s.check ^ i.check AS check))"
+def _place(digest: Column, group: Column, cells: Column) -> Column:
+    return F.pmod(F.xxhash64(digest, group), cells)
 
 
-def table(digests: str, tables: str = "1", number: str = "0") -> str:
-    """SQL for the cells of one of several tables, among which a text's digests are divided."""
-    own = f"filter({digests}, d -> pmod(shiftright(d, 33), {tables}) = {number})"
-    items = f"transform({own}, d -> struct(1 AS count, d AS key, xxhash64(d, 7) AS check))"
-    return f"transform(array({items}), t -> transform({CELLS}, c -> {_added(_EMPTY, 't', 'c')}))[0]"
+def _check(digest: Column) -> Column:
+    return F.xxhash64(digest, F.lit("check"))
 
 
-def _taken_apart(cells: str) -> str:
-    """SQL for how many digests subtracted cells give away, and whether that empties them."""
-    single = "filter(r.cells, x -> abs(x.count) = 1 AND xxhash64(x.key, 7) = x.check)"
-    out = f"array_distinct(transform({single}, x -> struct(-x.count AS count, x.key AS key, x.check AS check)))"
-    rest = f"zip_with(r.cells, {CELLS}, (x, c) -> {_added('x', 'o', 'c')})"
-    step = f"transform(array({out}), o -> struct({rest} AS cells, r.found + size(o) AS found))[0]"
-    step = f"CASE WHEN exists(r.cells, x -> x.count != 0 OR x.key != 0) THEN {step} ELSE r END"
-    ended = "struct(r.found AS found, NOT exists(r.cells, x -> x.count != 0 OR x.key != 0) AS whole)"
-    return f"aggregate(sequence(1, {ROUNDS}), struct({cells} AS cells, 0 AS found), (r, n) -> {step}, r -> {ended})"
+def fingerprint(digests: Column) -> Column:
+    """A text's fingerprint: count and key of each cell of a small table, in hexadecimal digits."""
 
+    def cell(group: int, place: int) -> Column:
+        own = F.filter(digests, lambda d: _place(d, F.lit(group), F.lit(FINGERPRINT_CELLS)) == place)
+        key = F.aggregate(own, F.lit(0).cast("long"), lambda key, d: key.bitwiseXOR(d))
+        return F.concat(F.lpad(F.hex(F.size(own)), 4, "0"), F.lpad(F.hex(key), 16, "0"))
 
-def difference(a: str, b: str, tables: str) -> str:
-    """SQL for how many digests differ between two columns of digests, NULL if the tables were too small."""
-    subtracted = (
-        f"zip_with({table(a, tables, 'k')}, {table(b, tables, 'k')}, "
-        "(x, y) -> struct(x.count - y.count AS count, x.key ^ y.key AS key, x.check ^ y.check AS check))"
+    return F.concat(*(cell(g, p) for g in range(GROUPS) for p in range(FINGERPRINT_CELLS)))
+
+
+def _added(cells: DataFrame) -> DataFrame:
+    """Add up the rows of each cell and leave out empty cells."""
+    sums = cells.groupBy(*_CELL).agg(F.sum("count").alias("count"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check"))
+    return sums.where("count != 0 OR key != 0 OR check != 0")
+
+
+def _subtracted(pairs: DataFrame) -> DataFrame:
+    """The cells of ``a`` less those of ``b``; both are columns of digests."""
+    sides = F.array(F.struct(F.lit(1).alias("count"), F.col("a").alias("keys")), F.struct(F.lit(-1).alias("count"), F.col("b").alias("keys")))
+    texts = pairs.select("row", "pair", "cells", F.inline(sides))
+    digests = texts.select("row", "pair", "cells", "count", F.explode("keys").alias("key"))
+    digests = digests.withColumn("group", F.explode(F.array(*map(F.lit, range(GROUPS)))))
+    return _added(digests.withColumns({"place": _place(F.col("key"), F.col("group"), F.col("cells")), "check": _check(F.col("key"))}))
+
+
+def _taken_from(cells: DataFrame, group: int) -> DataFrame:
+    """Take the digests that cells of one group give away out of all groups.
+
+    No digest is in two cells of a group, so none is taken out twice.
+    """
+    single = (F.col("group") == group) & (F.abs("count") == 1) & (F.col("check") == _check(F.col("key")))
+    groups = F.when(F.col("single"), F.array(*map(F.lit, range(GROUPS)))).otherwise(F.array("group"))
+    rows = cells.withColumn("single", single).withColumn("to", F.explode(groups))
+    found, removed = F.col("single") & (F.col("to") == group), F.col("single") & (F.col("to") != group)
+    return _added(
+        rows.select(
+            "row",
+            "pair",
+            "cells",
+            F.when(found, _FOUND).otherwise(F.col("to")).alias("group"),
+            F.when(found, F.col("key")).when(removed, _place(F.col("key"), F.col("to"), F.col("cells"))).otherwise(F.col("place")).alias("place"),
+            F.when(removed, -F.col("count")).otherwise(F.col("count")).alias("count"),
+            "key",
+            "check",
+        )
     )
-    parts = f"transform(sequence(0, {tables} - 1), k -> {_taken_apart(subtracted)})"
-    return f"aggregate({parts}, 0, (n, p) -> CASE WHEN p.whole THEN n + p.found END)"
 
 
-def fingerprint(digests: str) -> Column:
-    """A text's fingerprint: count and key of each cell of a single table, in hexadecimal digits."""
-    digits = "concat(lpad(hex(c.count), 4, '0'), lpad(hex(c.key), 16, '0'))"
-    return F.expr(f"array_join(transform({table(digests)}, c -> {digits}), '')")
+def differences(pairs: DataFrame) -> DataFrame:
+    """The digests that only one text of a pair has.
+
+    ``pairs`` has row and pair (which name it), a and b (digests) and cells (in
+    each group). Returns row, pair, digest and count: 1 if ``a`` has it, -1 if
+    ``b`` has. A pair whose cells can't be taken apart has a row with a null
+    digest for each cell that is left.
+    """
+    cells = _subtracted(pairs)
+    for _ in range(ROUNDS):
+        for group in range(GROUPS):
+            cells = _taken_from(cells, group)
+    return cells.select("row", "pair", F.when(F.col("group") == _FOUND, F.col("key")).alias("digest"), "count")
 
 
 def likeness(versions: DataFrame, own: str, others: dict[str, str]) -> DataFrame:
     """Compare a column of digests with others; ``others`` names the result for each of them.
 
     A result is the share of all passages that both texts have, from 0 to 1;
-    two texts without passages are alike. The columns of digests are dropped.
-    Rows whose tables don't come apart are compared again with twice as many.
+    two texts without passages are alike. Pairs whose cells can't be taken
+    apart are compared again with twice as many.
     """
-    digests = [own, *others]
-    kept = [c for c in versions.columns if c not in digests]
-    largest = reduce(F.greatest, [F.size(c) for c in others]) if len(others) > 1 else F.size(next(iter(others)))
-    todo = versions.withColumn("__tables", F.ceil((F.size(own) + largest + 1) / TABLE_DIGESTS).cast("int"))
+    columns = [c for c in versions.columns if c not in others.values()]
+    todo = stored(versions.select(*columns, F.monotonically_increasing_id().alias("__row"), F.lit(1).alias("__scale")), "versions")
     done = []
     while True:
-        found = {f"__{c}": F.expr(difference(own, c, "__tables")) for c in others}
-        tried = todo.withColumns(found)
-        whole = reduce(Column.__and__, [F.col(c).isNotNull() for c in found])
+        todo = todo.repartition("__row")
         sizes = {c: F.size(own) + F.size(c) for c in others}
+        pairs = [
+            F.struct(F.lit(i).alias("pair"), F.col(own).alias("a"), F.col(c).alias("b"), ((sizes[c] + SPARE_CELLS) * F.col("__scale")).alias("cells"))
+            for i, c in enumerate(others)
+        ]
+        found = differences(todo.select(F.col("__row").alias("row"), F.inline(F.array(*pairs))))
+        counts = [F.count_if((F.col("pair") == i) & F.col("digest").isNotNull()).alias(f"__{c}") for i, c in enumerate(others)]
+        counts = found.groupBy(F.col("row").alias("__row")).agg(*counts, F.count_if(F.col("digest").isNull()).alias("__left"))
+        differing = {c: F.coalesce(f"__{c}", F.lit(0)) for c in others}
         alike = [
-            F.when(sizes[c] == 0, 1.0).otherwise((sizes[c] - F.col(f"__{c}")) / (sizes[c] + F.col(f"__{c}"))).alias(name)
+            F.when(sizes[c] == 0, 1.0).otherwise((sizes[c] - differing[c]) / (sizes[c] + differing[c])).alias(name)
             for c, name in others.items()
         ]
-        left = [F.when(~whole, F.col(c)).alias(c) for c in digests]
-        tried = stored(tried.select(*kept, *alike, *left, "__tables", whole.alias("__whole")), "likeness")
-        done.append(tried.where("__whole").select(*kept, *others.values()))
-        todo = tried.where("NOT __whole").select(*kept, *digests, (F.col("__tables") * 2).alias("__tables"))
+        whole = F.coalesce("__left", F.lit(0)) == 0
+        tried = todo.join(counts, "__row", "left").select(*columns, *alike, "__row", "__scale", whole.alias("__whole"))
+        tried = stored(tried, "likeness")
+        done.append(tried.where("__whole").select(*columns, *others.values()))
+        todo = tried.where("NOT __whole").select(*columns, "__row", (F.col("__scale") * 2).alias("__scale"))
         if todo.isEmpty():
             return reduce(DataFrame.unionAll, done)

@@ -175,7 +175,9 @@ def test_versions_differ_as_their_passages_do(spark, texts):
 
     def parts(text):
         text = text or ""
-        cut = text.split("\n") + (re.split(r"\n|(?<=[.!?]) ", text) if len(text) < 2000 else [])
+        cut = text.split("\n")
+        if len(text) < 2000 or len(cut) < 8:
+            cut += re.split(r"\n|(?<=[.!?]) ", text)
         return {p for p in cut if p}
 
     for r in got.collect():
