@@ -70,9 +70,11 @@ class Evidence:
 
     def __init__(self, toxic: np.ndarray, clean: np.ndarray, documents: tuple[int, int], least: int = 3) -> None:
         """``toxic`` and ``clean`` hold each feature once for every document that has it."""
-        features, place = np.unique(np.concatenate([toxic, clean]), return_inverse=True)
-        t = np.bincount(place[: len(toxic)], minlength=len(features))
-        c = np.bincount(place[len(toxic) :], minlength=len(features))
+        (in_toxic, toxic_counts), (in_clean, clean_counts) = (np.unique(x, return_counts=True) for x in (toxic, clean))
+        features = np.union1d(in_toxic, in_clean)
+        t, c = np.zeros((2, len(features)), np.int32)
+        t[np.searchsorted(features, in_toxic)] = toxic_counts
+        c[np.searchsorted(features, in_clean)] = clean_counts
         known = t + c >= least
         odds = np.log((t + 0.5) / (documents[0] + 1)) - np.log((c + 0.5) / (documents[1] + 1))
         slots = (features[known] >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
@@ -141,6 +143,12 @@ def _evidence(texts: list[WordText], labels: np.ndarray) -> Evidence:
     return Evidence(features(1), features(0), (int((labels == 1).sum()), int((labels == 0).sum())))
 
 
+def _read(weights: Weights, vectors: np.ndarray, words: np.ndarray, keep: bool = False) -> tuple[np.ndarray, tuple | None]:
+    """Logits of windows, with gates only for the words in them."""
+    used, place = np.unique(words, return_inverse=True)
+    return forward(weights, gate_inputs(weights, vectors[used]), place.reshape(words.shape), keep)
+
+
 def train(column: pa.Array, labels: np.ndarray, rounds: int = 10, seed: int = 3) -> ToxicityModel:
     """Train on texts with labels 0 and 1; both must occur.
 
@@ -176,12 +184,10 @@ def train(column: pa.Array, labels: np.ndarray, rounds: int = 10, seed: int = 3)
         importance = np.where(toxic[top], 0.5 / max(1, toxic[top].sum()), 0.5 / max(1, (~toxic[top]).sum())) * len(top)
         for batch in np.array_split(rng.permutation(len(top)), max(20, len(top) // 256)):
             words = rows[top[batch]]
-            used, place = np.unique(words, return_inverse=True)
-            guess, kept = forward(weights, gate_inputs(weights, vectors[used]), place.reshape(words.shape), keep=True)
+            guess, kept = _read(weights, vectors, words, keep=True)
             error = (1 / (1 + np.exp(-guess)) - toxic[top[batch]]) * importance[batch] / len(batch)
             adam.step(gradients(weights, vectors, words, kept, error.astype(np.float32)))
-        gates = gate_inputs(weights, vectors)
-        logits = np.concatenate([forward(weights, gates, rows[i : i + CHUNK])[0] for i in range(0, len(rows), CHUNK)])
+        logits = np.concatenate([_read(weights, vectors, rows[i : i + CHUNK])[0] for i in range(0, len(rows), CHUNK)])
     best = np.full(len(texts), -np.inf)
     np.maximum.at(best, owner, logits)
     return ToxicityModel(_evidence(texts, labels), weights, _scale(best, labels))
