@@ -31,11 +31,10 @@ def _byte_letters() -> dict[int, str]:
 
 
 class TextEncoder:
-    """Encodes texts to ids exactly as the tokenizer in ``path`` does, without special tokens."""
+    """Encodes texts to ids exactly as the tokenizer in ``path`` does; it adds no special tokens, but knows those in a text."""
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.size = self.tokenizer.get_vocab_size()
         self._cached_words = cached_words
         steps = json.loads(self.tokenizer.to_str())["pre_tokenizer"]
@@ -67,13 +66,13 @@ class TextEncoder:
         """Parts of a text that encode independently.
 
         A part is preceded by a blank unless it is the first, which stands in
-        a tuple, or starts with a line break.
+        a tuple, or starts with a line break. Where every gap is one blank or
+        line break, each word is a part; other gaps stay inside their part.
         """
-        if len(text.split()) == text.count(" ") + text.count("\n") + 1:
+        if " ".join(text.split()) == text.replace("\n", " "):
             parts: list[object] = text.replace("\n", " \n").split(" ")
         else:
             parts = _SINGLE_BLANK.split(text)
-            parts[1:] = [(" " + p,) if p[0] == "\n" else p for p in parts[1:]]
         parts[0] = (parts[0],)
         return parts
 

@@ -56,8 +56,11 @@ def tokenizer(name):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_words_encode_like_the_tokenizer(texts, name):
     plain = Tokenizer.from_file(tokenizer(name))
-    plain.encode_special_tokens = True
     encoder = TextEncoder(tokenizer(name), cached_words=50)
+    rng = np.random.default_rng(6)  # texts with odd gaps, made up for the test
+    pieces = ["one", "It's", "ΟΔΟΣ", "é", "7", ".", "<|endoftext|>", " ", " ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u2003", "\x1c"]
+    gaps = ["col1\tcol2 ", "a\tb  c", "a\u00a0b ", "one \n", " <|endoftext|> x", "x<|endoftext|>"]
+    texts = [*texts, *gaps, *("".join(rng.choice(pieces, 9)) for _ in range(3000))]
     for _ in range(2):
         ids, bounds = encoder.encode(texts, 7)
         for i, text in enumerate(texts):
