@@ -1,8 +1,8 @@
 """Fingerprints that tell in which passages two versions of a text differ.
 
-A text is the set of its paragraphs, each known by a 64-bit digest. A text that
-is short or has few paragraphs has its sentences besides. An invertible Bloom
-lookup table adds every digest to one cell in each of three groups of cells; a
+A text is the set of its paragraphs and sentences, each known by a 64-bit
+digest. All texts are cut alike, so what two versions share is found whatever
+their sizes. An invertible Bloom lookup table adds every digest to one cell in each of three groups of cells; a
 cell keeps the count of its digests, their exclusive or, and that of their check
 values. Subtracting the cells of two texts leaves only what differs. A cell with
 one digest left gives it away; taking it out of its other cells uncovers more,
@@ -22,9 +22,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.frames import stored
 
-#: Texts of fewer characters or fewer paragraphs are also cut into sentences, at these places.
-SHORT_CHARS = 2_000
-FEW_PARAGRAPHS = 8
+#: Where sentences end.
 SENTENCE_ENDS = r"\n|(?<=[.!?]) "
 #: Each digest has one cell in each of so many groups.
 GROUPS = 3
@@ -43,9 +41,7 @@ _CELL = ["row", "pair", "cells", "group", "place"]
 def passages(text: Column) -> Column:
     """The distinct digests of a text's passages. A null or empty text has none."""
     text = F.coalesce(text, F.lit(""))
-    paragraphs = F.split(text, "\n")
-    short = (F.length(text) < SHORT_CHARS) | (F.size(paragraphs) < FEW_PARAGRAPHS)
-    parts = F.when(short, F.concat(paragraphs, F.split(text, SENTENCE_ENDS))).otherwise(paragraphs)
+    parts = F.concat(F.split(text, "\n"), F.split(text, SENTENCE_ENDS))
     return F.array_distinct(F.transform(F.filter(parts, lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 

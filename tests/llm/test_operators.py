@@ -173,19 +173,20 @@ def test_licences_are_found_inside_text(spark, texts):
 
 def test_versions_differ_as_their_passages_do(spark, texts):
     pairs = list(zip(texts, texts[1:] + texts[:1], strict=True)) + [(t, (t or "")[:-40] + "changed") for t in texts]
+    long = "\n".join(" ".join(f"{t[:30]} {i}." for t in texts[20:32]) for i in range(7))
+    pairs.append((long, long.replace(" 3.", " three.", 1) + "\nOne more line."))
     rows = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(pairs)], "id int, a string, b string")
     got = likeness(rows.select("id", passages(F.col("a")).alias("a"), passages(F.col("b")).alias("b")), "a", {"b": "near"})
 
     def parts(text):
         text = text or ""
-        cut = text.split("\n")
-        if len(text) < 2000 or len(cut) < 8:
-            cut += re.split(r"\n|(?<=[.!?]) ", text)
-        return {p for p in cut if p}
-
-    for r in got.collect():
-        a, b = map(parts, pairs[r.id])
-        assert r.near == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
+        return {p for p in text.split("\n") + re.split(r"\n|(?<=[.!?]) ", text) if p}
+
+    near = {r.id: r.near for r in got.collect()}
+    for i, pair in enumerate(pairs):
+        a, b = map(parts, pair)
+        assert near[i] == pytest.approx(len(a & b) / len(a | b) if a | b else 1)
+    assert near[len(pairs) - 1] > 0.9
 
 
 def test_toxicity_on_held_out_texts():
