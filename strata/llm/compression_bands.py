@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 
 from strata.llm.words import TextSlice, ngram_hashes, text_slices
 
-#: Compressed size / size of whole texts: (up to so many bytes, least, most). No limits below the first.
+#: Compressed size / size of whole texts: (up to so many bytes, least, most). The upper limits lie between prose and
+#: encodings of 6 bits a character, such as base64. Shorter texts than the first limit don't tell the two apart.
 WHOLE_BANDS = (
-    (256, 0.0, 1.2),
-    (1_024, 0.25, 0.95),
-    (4_096, 0.20, 0.85),
-    (16_384, 0.15, 0.80),
-    (65_536, 0.12, 0.75),
-    (float("inf"), 0.10, 0.75),
+    (192, 0.0, 1.2),
+    (256, 0.0, 0.93),
+    (512, 0.25, 0.83),
+    (1_024, 0.25, 0.77),
+    (4_096, 0.20, 0.70),
+    (16_384, 0.15, 0.65),
+    (65_536, 0.12, 0.65),
+    (float("inf"), 0.10, 0.65),
 )
 
 
@@ -46,7 +49,7 @@ class QualityRules:
     window_words: int = 8
     whole_bands: tuple[tuple[float, float, float], ...] = WHOLE_BANDS
     chunk_bytes: int = 4_096
-    chunk_band: tuple[float, float] = (0.20, 0.85)
+    chunk_band: tuple[float, float] = (0.20, 0.65)
     max_bad_chunks: float = 0.25
     level: int = 1
 

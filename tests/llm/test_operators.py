@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections import Counter, defaultdict
@@ -164,6 +165,24 @@ def test_quality_counts_equal_brute_force(docs, texts):
     assert passing_documents(docs).columns == docs.columns
 
 
+@pytest.mark.parametrize("size", [200, 256, 500, 1000, 1700, 4000, 9000, 16000, 50000, 90000])
+def test_encoded_and_random_text_is_rejected(size):
+    rng = np.random.default_rng(size)
+    encoded = base64.encodebytes(rng.bytes(size)).decode()[:size]
+    printable = bytes(rng.integers(33, 127, size, np.uint8)).decode()
+    spaced = re.sub("[!-%]", " ", printable)
+    clean = prose(rng, size)[:size]
+    assert measure(pa.array([encoded, printable, spaced, clean]), QualityRules(min_words=0))["kept"].tolist() == [False] * 3 + [True]
+
+
+def test_encoded_passage_in_a_long_text_is_found():
+    rng = np.random.default_rng(8)
+    encoded = base64.encodebytes(rng.bytes(20_000)).decode()[: 6 * 4096]
+    clean = prose(rng, 20_000)
+    found = measure(pa.array([clean[: 5 * 4096] + encoded + clean[5 * 4096 : 10 * 4096], clean[: 16 * 4096]]), QualityRules())
+    assert found["bad_chunks"].tolist() == [6 / 16, 0] and found["kept"].tolist() == [False, True]
+
+
 def test_licences_are_found_inside_text(spark, texts):
     notice = "Released under the MIT License."
     rows = spark.createDataFrame([(0, f"{texts[20]}\n{notice}\n{texts[21]}"), (1, texts[22]), (2, None)], "doc_id int, text string")
