@@ -11,6 +11,7 @@ passages of fitting size.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +35,13 @@ def word_pairs(texts: TextSlice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 @dataclass
 class Match:
-    """A passage like a template: its licence, the coefficient, and its first word and length in words."""
+    """A passage like a template: its licence, the coefficient, its first word and length in words, and what it explains."""
 
     license: str
     dice: float
     first_word: int
     words: int
+    gain: float
 
 
 class LicenseScanner:
@@ -48,10 +50,14 @@ class LicenseScanner:
     def __init__(self, texts: list[tuple[str, str]], threshold: float = THRESHOLD) -> None:
         self.names = [name for name, _ in texts]
         self.threshold = threshold
-        pairs = [np.unique(word_pairs(next(text_slices(pa.array([t]))))[0]) for _, t in texts]
+        spelled = [word_pairs(next(text_slices(pa.array([t]))))[0] for _, t in texts]
+        self.lengths = np.array([len(p) for p in spelled])
+        pairs = [np.unique(p) for p in spelled]
         self.sizes = np.array([len(p) for p in pairs])
         self.known = np.unique(np.concatenate(pairs))
-        self.within = np.stack([np.isin(self.known, p) for p in pairs], axis=1)
+        self.within = np.zeros((len(self.known), len(pairs)), bool)
+        for k, p in enumerate(pairs):
+            self.within[np.searchsorted(self.known, p), k] = True
         self.maybe = np.zeros(1 << 16, bool)
         self.maybe[(self.known >> np.uint64(48)).astype(np.int64)] = True
 
@@ -72,51 +78,65 @@ class LicenseScanner:
         return out
 
     def _matches(self, place: np.ndarray, at: np.ndarray) -> list[Match]:
-        """Matches among one text's known pairs, given by number and position."""
+        """Matches among one text's known pairs, given by number and position.
+
+        Of overlapping matches the one stays that explains most: three times
+        the shared pairs less those of passage and template. So a licence that
+        holds another one isn't taken for it.
+        """
         t = self.threshold
         found: list[Match] = []
         distinct = self.within[np.unique(place)].sum(axis=0)
         for k in np.flatnonzero(distinct >= t / (2 - t) * self.sizes - 1e-9):
             own = self.within[place, k]
             found += self._passages(place[own], at[own], int(k))
-        found.sort(key=lambda m: (-m.dice, -m.words, m.first_word, m.license))
+        found.sort(key=lambda m: (-m.gain, -m.dice, -m.words, m.first_word, m.license))
         kept: list[Match] = []
         for m in found:
             if all(m.first_word >= x.first_word + x.words or m.first_word + m.words <= x.first_word for x in kept):
                 kept.append(m)
-        return kept
+        return sorted(kept, key=lambda m: (-m.dice, -m.words, m.first_word, m.license))
 
     def _passages(self, place: np.ndarray, at: np.ndarray, k: int) -> list[Match]:
         """The best passage from each start; ``place`` and ``at`` are the pairs shared with template k."""
         size, t = int(self.sizes[k]), self.threshold
         found = []
-        lengths = np.searchsorted(at, at + (2 - t) / t * size, side="right") - np.arange(len(at))
+        order = np.argsort(place, kind="stable")
+        earlier = np.full(len(place), -1)
+        again = place[order][1:] == place[order][:-1]
+        earlier[order[1:][again]] = order[:-1][again]
+        lengths = np.searchsorted(at, at + (2 - t) / t * self.lengths[k], side="right") - np.arange(len(at))
         for i in np.flatnonzero(lengths >= t / (2 - t) * size - 1e-9):
-            inside = place[i : i + lengths[i]]
-            new = np.zeros(len(inside), np.int64)
-            new[np.unique(inside, return_index=True)[1]] = 1
-            dice = 2 * np.cumsum(new) / (at[i : i + lengths[i]] - at[i] + 1 + size)
+            shared = np.cumsum(earlier[i : i + lengths[i]] < i)
+            both = at[i : i + lengths[i]] - at[i] - np.arange(lengths[i]) + shared + size
+            dice = 2 * shared / both
             best = int(np.argmax(dice))
             if dice[best] >= t - 1e-9:
-                found.append(Match(self.names[k], float(dice[best]), int(at[i]), int(at[i + best] - at[i]) + 2))
+                found.append(Match(self.names[k], float(dice[best]), int(at[i]), int(at[i + best] - at[i]) + 2, float((1.5 * dice[best] - 1) * both[best])))
         return found
 
 
+@lru_cache(maxsize=2)
+def scanner(threshold: float) -> LicenseScanner:
+    """The worker's scanner for all templates, kept between batches and tasks."""
+    return LicenseScanner(templates(), threshold)
+
+
 MATCHES = "array<struct<license:string,dice:double,first_word:bigint,words:bigint>>"
 
 
 def add_licenses(docs: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """Add ``licenses``, the licence texts found in each document, best first, replacing a column of that name.
 
-    A passage's pairs of words are counted with repeats, the template's and
-    the shared ones without. A null, empty or unlicensed text has an empty
-    list; of equally good overlapping matches the longer one stays.
+    Pairs of words that a passage shares with the template count once, its
+    other pairs as often as they occur. A null, empty or unlicensed text has an empty
+    list; of overlapping matches the one that explains most stays.
     """
 
     @F.arrow_udf(MATCHES)
     def scan(column: pa.Array) -> pa.Array:
-        found = LicenseScanner(templates(), threshold).scan(column)
+        found = scanner(threshold).scan(column)
         kind = pa.struct([("license", pa.string()), ("dice", pa.float64()), ("first_word", pa.int64()), ("words", pa.int64())])
-        return pa.array([[vars(m) for m in ms] for ms in found], pa.list_(kind))
+        return pa.array([[{f.name: getattr(m, f.name) for f in kind} for m in ms] for ms in found], pa.list_(kind))
 
     return docs.withColumn("licenses", scan(F.col(text)))

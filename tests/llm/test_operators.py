@@ -17,7 +17,8 @@ from strata.llm import language_kernel, toxicity
 from strata.llm.checksums import crc32c
 from strata.llm.compression_bands import QualityRules, add_quality, measure, passing_documents
 from strata.llm.frames import shared_folder
-from strata.llm.license_scan import add_licenses
+from strata.llm.license_scan import add_licenses, scanner
+from strata.llm.license_texts import templates
 from strata.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from strata.llm.sequence_packing import Limits, pack, pack_documents
 from strata.llm.shards import shuffle_into_shards
@@ -190,6 +191,19 @@ def test_licences_are_found_inside_text(spark, texts):
     assert found == [["MIT"], [], []]
 
 
+def test_each_licence_gets_its_own_name(texts):
+    known = templates()
+    around = [f"{texts[20]}\n{text}\n{texts[21]}" for _, text in known]
+    found = scanner(0.8).scan(pa.array(around))
+    assert [[m.license for m in ms] for ms in found] == [[name] for name, _ in known]
+    bsd = dict(known)["BSD-3-Clause"].replace("the copyright holder nor", "Example Company Ltd. nor")
+    gpl = """This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public
+        License as published by the Free Software Foundation; either version 2, or (at your option) any later version. This
+        program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty
+        of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details."""
+    assert [ms[0].license for ms in scanner(0.8).scan(pa.array([bsd, gpl]))] == ["BSD-3-Clause", "GPL-2.0-or-later"]
+
+
 def test_versions_differ_as_their_passages_do(spark, texts):
     pairs = list(zip(texts, texts[1:] + texts[:1], strict=True)) + [(t, (t or "")[:-40] + "changed") for t in texts]
     long = "\n".join(" ".join(f"{t[:30]} {i}." for t in texts[20:32]) for i in range(7))
