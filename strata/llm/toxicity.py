@@ -207,14 +207,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_docs: int = SAMPLE_D
     """Train on a bounded sample of labelled documents.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0 or 1; null
-    ones are left out). The sample, at most ``sample_docs`` documents of each
-    label and none over ``SAMPLE_BYTES``, is chosen by a hash of doc_id. None
-    if a label has no document.
+    ones are left out). Of the documents of up to ``SAMPLE_BYTES``, the sample
+    has at most ``sample_docs`` of each label, chosen by a hash of doc_id. None
+    if a label has no such document.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
-    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).where("doc_id is not null")
-    chosen = [known.where(F.col("toxic") == y).orderBy(order, "doc_id").limit(sample_docs) for y in (0, 1)]
     texts = docs.select("doc_id", "text").where(F.octet_length("text") <= SAMPLE_BYTES)
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).join(texts.select("doc_id"), "doc_id", "left_semi")
+    chosen = [known.where(F.col("toxic") == y).orderBy(order, "doc_id").limit(sample_docs) for y in (0, 1)]
     sample = join_small(texts, chosen[0].union(chosen[1]), ["doc_id"], "inner").toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
     toxic = sample["toxic"].to_numpy()
     if len(np.unique(toxic)) < 2:

@@ -232,6 +232,15 @@ def test_toxicity_on_held_out_texts():
     assert ((scores >= 0) & (scores <= 1)).all()
 
 
+def test_toxicity_is_learned_though_most_toxic_texts_are_long(spark):
+    rng = np.random.default_rng(3)
+    long = prose(rng, 2000)
+    made = [(i, long if i < 200 else prose(rng, 30) + " vilebad", 1) for i in range(208)]  # an insult made up for the test
+    made += [(i, prose(rng, 30), 0) for i in range(208, 230)]
+    rows = spark.createDataFrame(made, "doc_id long, text string, toxic int")
+    assert toxicity.fit_toxicity(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"), sample_docs=8) is not None
+
+
 def test_languages_on_held_out_texts():
     rng = np.random.default_rng(2)
     endings = {"aa": "ung", "bb": "eux"}  # two languages made up for the test
