@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     if moved is None:
         return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return moved.select("node", F.col("to").alias("component"))
+
+
+def roots_of_links(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes held in memory, the smallest number of a node that links (a, b) connect it with."""
+    roots = np.arange(count)
+    while True:
+        low = np.minimum(roots[a], roots[b])
+        moved = roots.copy()
+        np.minimum.at(moved, roots[a], low)
+        np.minimum.at(moved, roots[b], low)
+        while (moved[moved] != moved).any():
+            moved = moved[moved]
+        if (moved == roots).all():
+            return roots
+        roots = moved

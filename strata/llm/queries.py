@@ -16,6 +16,7 @@ from strata.llm.frames import shared_folder
 from strata.llm.language_kernel import add_language, fit_languages
 from strata.llm.license_scan import add_licenses
 from strata.llm.near_duplicates import near_duplicate_groups
+from strata.llm.near_vectors import near_vector_groups
 from strata.llm.sequence_packing import pack_documents
 from strata.llm.shards import shuffle_into_shards
 from strata.llm.source_mix import mix_sources
@@ -109,3 +110,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The group of every document: those whose sets of four-word shingles are 85% equal, directly or through others."""
     return near_duplicate_groups(documents(spark, folder), words=4, least=(85, 100))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every vector: those of its label with a cosine of 0.93 or more, directly or through others."""
+    found = near_vector_groups(spark.read.parquet(f"{folder}/embeddings.parquet"), least=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
