@@ -81,7 +81,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, end_id: int, most: int) -> Dat
         encode = encoder(tokenizer)
         for batch in batches:
             for part in byte_runs(batch, "text"):
-                ids, bounds = encode.encode(part["text"].to_pylist(), end_id)
+                ids, bounds = encode.encode(part["text"], end_id)
                 sizes = np.diff(bounds)
                 pieces = -(-sizes // most)
                 owner = np.repeat(np.arange(len(sizes)), pieces)

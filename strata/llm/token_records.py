@@ -88,7 +88,7 @@ def write_token_records(docs: DataFrame, folder: str, tokenizer: str, end_id: in
                 store.create_dir(f"{root}/records")
                 out = store.open_output_stream(f"{root}/{name}")
             for part in byte_runs(batch, "text"):
-                ids, bounds = encode.encode(part["text"].to_pylist(), end_id)
+                ids, bounds = encode.encode(part["text"], end_id)
                 payloads = ids.astype(kind).view(np.uint8)
                 data, starts = frame_records(payloads, bounds * kind.itemsize)
                 out.write(data)
