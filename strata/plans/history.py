@@ -1,135 +1,104 @@
 """Incremental silver maintenance: customer upserts and type 2 product history.
 
-Both merges keep the stored silver table partitioned by a hash bucket of
-the business key and rewrite only the buckets a batch touches.
+Both stored tables keep each row's raw feed values (``raw``) beside the clean
+ones, so that a merge decides by the same values as a full build.  They are cut
+into buckets by a hash of the business key; a merge reads and replaces only the
+buckets that a batch touches, in one write.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.functions.text import text_key
-from strata.operators.merge import BUCKET, key_bucket, replace_buckets
+from strata.operators.windows import latest_per_key
 from strata.plans import silver
 from strata.settings import RunSettings
-from strata.sources.warehouse import Warehouse
+from strata.sources.feeds import CRM_CUST_INFO, CRM_PRD_INFO
+from strata.sources.warehouse import BUCKET, Warehouse
 
 CUSTOMERS = ("silver", "crm_cust_info_merged")
 PRODUCTS = ("silver", "crm_prd_info_history")
 BUCKETS = 64
+LOADED = "dwh_create_date"
 
 
-def _customer_bucket() -> "F.Column":
-    return key_bucket([F.col("cst_id")], BUCKETS)
+def key_bucket(*keys: Column) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
 
 
-def _product_bucket() -> "F.Column":
-    return key_bucket([text_key("cat_id"), text_key("prd_key")], BUCKETS)
+def _with_raw(bronze_rows: DataFrame, fields: list[str], loaded: dt.datetime) -> DataFrame:
+    return bronze_rows.select(*fields, F.struct(*fields).alias("raw"), F.lit(loaded).cast("timestamp_ntz").alias(LOADED))
+
+
+def _bucketed(rows: DataFrame, table: str, *keys: Column) -> DataFrame:
+    return rows.select(*silver.SILVER_COLUMNS[table], "raw", key_bucket(*keys).alias(BUCKET))
+
+
+def _touched(rows: DataFrame) -> list[int]:
+    return [r[0] for r in rows.select(BUCKET).distinct().collect()]
+
+
+def _customers(bronze_rows: DataFrame, loaded: dt.datetime) -> DataFrame:
+    newest = silver.newest_customers(_with_raw(bronze_rows, CRM_CUST_INFO.fieldNames(), loaded))
+    return _bucketed(silver.clean_customers(newest), "crm_cust_info", F.col("cst_id"))
 
 
 def store_customers(warehouse: Warehouse, bronze_rows: DataFrame, settings: RunSettings) -> None:
     """Initial load of the mergeable silver customer table."""
-    built = silver.crm_cust_info(bronze_rows, settings).withColumn(BUCKET, _customer_bucket())
-    built.write.mode("overwrite").partitionBy(BUCKET).parquet(warehouse.path(*CUSTOMERS))
+    warehouse.store_buckets(_customers(bronze_rows, settings.load_time), *CUSTOMERS)
 
 
 def upsert_customers(warehouse: Warehouse, batch_rows: DataFrame, merge_ts: dt.datetime,
                      settings: RunSettings) -> DataFrame:
     """Merge raw CRM customer rows into the stored silver customers.
 
-    The batch's winner per id (silver rules) replaces the stored row when it
-    has a later create date (a NULL date ranks below every date), or an equal
-    date and a smaller (key, names, codes) tuple, and its cleaned values
-    differ from the stored ones; new ids are inserted; nothing is deleted.
-    Changed and inserted rows carry the merge time."""
-    winners = silver.crm_cust_info(batch_rows, settings.with_load_time(merge_ts))
-    raw_order = (batch_rows.where(F.col("cst_id").isNotNull())
-                 .withColumn("__rn", F.row_number().over(
-                     Window.partitionBy("cst_id").orderBy(*silver.customer_version_order())))
-                 .where(F.col("__rn") == 1)
-                 .select("cst_id", F.struct(*silver.CUSTOMER_TIEBREAK).alias("__raw")))
-    winners = winners.join(raw_order, "cst_id").withColumn(BUCKET, _customer_bucket())
-    stored = warehouse.read(*CUSTOMERS)
-    touched = winners.select(BUCKET).distinct()
-    stored_touched = stored.join(touched, BUCKET, "left_semi")
-
-    s = stored_touched.alias("s")
-    b = winners.alias("b")
-    joined = b.join(s, F.col("b.cst_id") == F.col("s.cst_id"), "left")
-    value_cols = [c for c in silver.SILVER_COLUMNS["crm_cust_info"] if c not in ("cst_id", "dwh_create_date")]
-    differs = ~F.coalesce(F.struct(*[F.col(f"b.{c}") for c in value_cols]).eqNullSafe(
-        F.struct(*[F.col(f"s.{c}") for c in value_cols])), F.lit(False))
-    b_date, s_date = F.col("b.cst_create_date"), F.col("s.cst_create_date")
-    stored_tuple = F.struct(*[F.col(f"s.{c}") for c in silver.CUSTOMER_TIEBREAK])
-    later = (b_date.isNotNull() & s_date.isNull()) | (b_date > s_date)
-    tie_smaller = (b_date.eqNullSafe(s_date)) & (F.col("b.__raw") < stored_tuple)
-    wins = F.col("s.cst_id").isNull() | (differs & (later | tie_smaller))
-    replacing = joined.where(wins).select(*[F.col(f"b.{c}") for c in silver.SILVER_COLUMNS["crm_cust_info"]],
-                                          F.col(f"b.{BUCKET}"))
-    replacing = replacing.persist()
-    if replacing.limit(1).count() == 0:
-        replacing.unpersist()
-        return warehouse.read(*CUSTOMERS).drop(BUCKET)
-    kept = stored_touched.join(replacing.select("cst_id"), "cst_id", "left_anti")
-    new_content = kept.select(*silver.SILVER_COLUMNS["crm_cust_info"], BUCKET).unionByName(replacing)
-    replace_buckets(warehouse, *CUSTOMERS, new_content)
-    replacing.unpersist()
-    return warehouse.read(*CUSTOMERS).drop(BUCKET)
+    Of a customer's stored row and the batch's rows, the one stays that a full
+    build would keep.  New ids are inserted; nothing is deleted.  Rows whose
+    clean values changed carry the merge time, others keep their load time."""
+    columns = silver.SILVER_COLUMNS["crm_cust_info"]
+    batch = _customers(batch_rows, merge_ts)
+    touched = _touched(batch)
+    if touched:
+        stored = warehouse.read_buckets(*CUSTOMERS, touched)
+        both = stored.withColumn(BUCKET, key_bucket(F.col("cst_id"))).unionByName(batch)
+        unchanged = Window.partitionBy("cst_id", *(c for c in columns if c not in ("cst_id", LOADED)))
+        both = both.withColumn(LOADED, F.min(LOADED).over(unchanged))
+        order = [F.col("raw.cst_create_date").desc_nulls_last(),
+                 *(F.col(f"raw.{c}").asc_nulls_first() for c in silver.CUSTOMER_TIEBREAK)]
+        warehouse.merge_buckets(latest_per_key(both, ["cst_id"], order), *CUSTOMERS)
+    return warehouse.read_buckets(*CUSTOMERS).select(*columns)
+
+
+def _products(raw_rows: DataFrame) -> DataFrame:
+    """Silver product versions of rows made by ``_with_raw``, which hold all versions of their products."""
+    built = silver.product_versions(raw_rows)
+    return _bucketed(built, "crm_prd_info", silver.text_key("raw.prd_key"))
 
 
 def store_product_history(warehouse: Warehouse, bronze_rows: DataFrame, settings: RunSettings) -> None:
-    built = silver.crm_prd_info(bronze_rows, settings).withColumn(BUCKET, _product_bucket())
-    built.write.mode("overwrite").partitionBy(BUCKET).parquet(warehouse.path(*PRODUCTS))
-
-
-_IDENTITY = ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt"]
+    """Initial load of the mergeable product history."""
+    warehouse.store_buckets(_products(_with_raw(bronze_rows, CRM_PRD_INFO.fieldNames(), settings.load_time)), *PRODUCTS)
 
 
 def merge_product_versions(warehouse: Warehouse, batch_rows: DataFrame, merge_ts: dt.datetime,
                            settings: RunSettings) -> DataFrame:
-    """Apply newer product versions to the stored type 2 history.
-
-    The batch's versions get end dates from the next batch version of the
-    same product (raw rules); for each product in the batch, the last stored
-    version, which is open, is closed the day before the product's first new
-    version starts; the new versions are inserted.  Batch versions already
-    stored are skipped, so a replay changes nothing.  Batches hold versions
-    newer than the stored ones (the usual append of history)."""
-    new_versions = silver.crm_prd_info(batch_rows, settings.with_load_time(merge_ts)) \
-        .withColumn(BUCKET, _product_bucket())
-    stored = warehouse.read(*PRODUCTS)
-    already = stored.select(*_IDENTITY)
-    cond = None
-    for c in _IDENTITY:
-        p = new_versions[c].eqNullSafe(already[c])
-        cond = p if cond is None else cond & p
-    fresh = new_versions.join(already, cond, "left_anti").persist()
-    if fresh.limit(1).count() == 0:
-        fresh.unpersist()
-        return warehouse.read(*PRODUCTS).drop(BUCKET)
-    touched = fresh.select(BUCKET).distinct()
-    stored_touched = stored.join(touched, BUCKET, "left_semi")
-    pkey = [text_key("cat_id").alias("__c"), text_key("prd_key").alias("__k")]
-    first_new = fresh.groupBy(*pkey).agg(F.min("prd_start_dt").alias("__first_start"))
-    last_stored = Window.partitionBy(text_key("cat_id"), text_key("prd_key")).orderBy(
-        F.col("prd_start_dt").desc_nulls_last(), F.col("prd_id").desc_nulls_last())
-    ranked = stored_touched.withColumn("__last", (F.row_number().over(last_stored) == 1)
-                                       & F.col("prd_end_dt").isNull())
-    ranked = ranked.withColumn("__c", text_key("cat_id")).withColumn("__k", text_key("prd_key"))
-    # NULL keys form one product group, as in the silver build.
-    first_new = first_new.withColumnsRenamed({"__c": "__fc", "__k": "__fk"})
-    same_key = ranked["__c"].eqNullSafe(first_new["__fc"]) & ranked["__k"].eqNullSafe(first_new["__fk"])
-    closed = ranked.join(first_new, same_key, "left").withColumn(
-        "prd_end_dt", F.when(F.col("__last") & F.col("__first_start").isNotNull(),
-                             F.date_sub("__first_start", 1)).otherwise(F.col("prd_end_dt")))
-    cols = silver.SILVER_COLUMNS["crm_prd_info"] + [BUCKET]
-    new_content = closed.select(*cols).unionByName(fresh.select(*cols))
-    replace_buckets(warehouse, *PRODUCTS, new_content)
-    fresh.unpersist()
-    return warehouse.read(*PRODUCTS).drop(BUCKET)
+    """Insert product versions into the stored type 2 history, wherever they belong.
+
+    A version may start before, between or after the stored ones; the end
+    dates of its neighbours follow, as in a full build.  Rows equal to a
+    stored raw row are skipped, so a replay changes nothing.  New versions
+    carry the merge time, others keep their load time."""
+    fields = CRM_PRD_INFO.fieldNames()
+    batch = _with_raw(batch_rows, fields, merge_ts)
+    touched = _touched(batch.select(key_bucket(silver.text_key("prd_key")).alias(BUCKET)))
+    if touched:
+        stored = warehouse.read_buckets(*PRODUCTS, touched).select("raw.*", "raw", LOADED)
+        fresh = batch.join(stored.select(F.col("raw").alias("known")), F.col("raw") == F.col("known"), "left_anti")
+        warehouse.merge_buckets(_products(stored.unionByName(fresh)), *PRODUCTS)
+    return warehouse.read_buckets(*PRODUCTS).select(*silver.SILVER_COLUMNS["crm_prd_info"])
 
 
 # Reference SQL (DuckDB dialect) for the merged tables when the stored state

@@ -9,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata import jobs
-from strata.plans import history
+from strata.plans import history, silver
 from strata.settings import RunSettings
-from strata.sources.feeds import read_table
+from strata.sources.feeds import CRM_CUST_INFO, read_table
 from strata.sources.warehouse import Warehouse
 from tests.conftest import assert_same_rows, data_dir, duck_for, rows_of_spark
 
@@ -51,3 +51,44 @@ def test_merges_are_idempotent(spark, scratch):
     open_versions = merged.where(F.col("prd_end_dt").isNull()).groupBy(
         F.upper("cat_id"), F.upper(F.rtrim("prd_key"))).count()
     assert open_versions.where("count > 1 ").count() <= merged.where(F.col("prd_start_dt").isNull()).count()
+
+
+def dealt(feed, columns, number, of):
+    """A share of a feed's rows; equal rows stay together."""
+    return feed.where(F.pmod(F.xxhash64(*columns), F.lit(of)) == number)
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_any_split_into_batches_equals_a_full_build(spark, scratch, order):
+    folder, settings = data_dir("odd"), RunSettings()
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="merge-", dir=scratch))
+    for name, store, merge, build in [
+        ("crm_cust_info", history.store_customers, history.upsert_customers, silver.crm_cust_info),
+        ("crm_prd_info", history.store_product_history, history.merge_product_versions, silver.crm_prd_info),
+    ]:
+        feed = read_table(spark, folder, name)
+        parts = [dealt(feed, feed.columns, i, 3) for i in order]
+        store(wh, parts[0], settings)
+        merge(wh, parts[1], dt.datetime(2026, 1, 2), settings)
+        got = merge(wh, parts[2], dt.datetime(2026, 1, 3), settings)
+        assert rows_of_spark(got.drop("dwh_create_date")) == rows_of_spark(build(feed, settings).drop("dwh_create_date"))
+
+
+def test_a_new_initial_load_replaces_all_buckets(spark, scratch):
+    settings = RunSettings()
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="merge-", dir=scratch))
+    feed = read_table(spark, data_dir("odd"), "crm_cust_info").where("cst_id IS NOT NULL")
+    history.store_customers(wh, feed, settings)
+    one = feed.limit(1)
+    history.store_customers(wh, one, settings)
+    assert wh.read_buckets(*history.CUSTOMERS).count() == 1
+
+
+def test_equal_dates_are_decided_by_raw_text(spark, scratch):
+    """Names made up for the test: a leading space sorts before letters, but is trimmed."""
+    settings, day = RunSettings(), dt.date(2025, 5, 5)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="merge-", dir=scratch))
+    rows = [(1, "K", name, "L", "M", "F", day) for name in (" Zoe", "Anna")]
+    history.store_customers(wh, spark.createDataFrame(rows[:1], CRM_CUST_INFO), settings)
+    got = history.upsert_customers(wh, spark.createDataFrame(rows[1:], CRM_CUST_INFO), dt.datetime(2026, 1, 2), settings)
+    assert [(r.cst_firstname, r.dwh_create_date) for r in got.collect()] == [("Zoe", settings.load_time)]
