@@ -324,6 +324,15 @@ def incremental_sales_feed_append(spark: SparkSession, feeds_dir: str) -> DataFr
                              source_warehouse(spark, feeds_dir), _settings(spark))
 
 
+def load_sales_feed_into_gold(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Build the gold star from the feeds, then add the lines of newly
+    delivered sales files to the stored sales; returns the whole fact."""
+    from strata.plans.feed_load import load_sales_feed
+    build_gold_layer(spark, feeds_dir)
+    lines = read_table(spark, feeds_dir, "sales_feed_lines")
+    return load_sales_feed(source_warehouse(spark, feeds_dir), lines, _settings(spark))
+
+
 def feed_lateness_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Days between order date and arrival for loaded sales lines."""
     from strata.plans.feed_ingest import lateness_profile
@@ -332,6 +341,13 @@ def feed_lateness_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # Warehouse runs --------------------------------------------------------------------
 
+def dim_customers_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Periods in which each customer's marital status, gender and country stayed the same."""
+    from strata.plans.customer_history import dim_customers_history as build
+    feeds = [read_table(spark, feeds_dir, name) for name in ("crm_cust_info", "erp_cust_az12", "erp_loc_history")]
+    return build(*feeds, _settings(spark))
+
+
 def _feed_reader(spark: SparkSession, feeds_dir: str):
     return lambda name: read_table(spark, feeds_dir, name)
 
@@ -403,6 +419,16 @@ def stream_feed_arrivals_hourly(spark: SparkSession, feeds_dir: str) -> DataFram
     return feed_arrivals_hourly(_run_feed_stream(spark, feeds_dir))
 
 
+def sales_feed_backlog_by_delivery(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Announced deliveries that are still arriving, after counting the lines that landed since the last call."""
+    from strata.sources.feeds import feed_path
+    from strata.streaming import delivery_backlog as backlog
+    from strata.streaming.feed_stream import single_path_glob
+    wh = source_warehouse(spark, feeds_dir)
+    backlog.follow_deliveries(spark, single_path_glob(feed_path(feeds_dir, "sales_feed_lines")), wh)
+    return backlog.delivery_backlog(backlog.latest_totals(wh), read_table(spark, feeds_dir, "sales_feed_manifest"))
+
+
 # Incremental merges --------------------------------------------------------------
 
 # The split of the CRM feeds into what is already stored and a newer batch.

@@ -1,16 +1,15 @@
 """Market-basket analysis: product pairs bought together in one order.
 
-Baskets are mined with Spark MLlib's parallel FP-growth, which splits the
-work by item into conditional FP-trees instead of pairing up every two
-products of every order.  Its frequent itemsets are exact above the support
-threshold; confidence and lift come from the exact single-item counts.
+A pair can't be in more orders than either of its products, so products below
+the threshold are dropped first.  The pairs of what is left of each order are
+then counted directly.  Few products pass: at most the lines of all orders
+divided by the threshold.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,41 +19,28 @@ MIN_SUPPORT_SHARE = 0.0005
 MIN_PAIR_ORDERS = 2
 
 
-def baskets(sales: DataFrame) -> DataFrame:
-    """One row per order number with its distinct products (canonical keys).
-
-    (order, product) pairs are deduplicated first, shuffled by both columns,
-    so even an order holding a large share of all lines gathers only its
-    distinct products."""
+def basket_items(sales: DataFrame) -> DataFrame:
+    """The distinct products (canonical keys) of each order number: sls_ord_num and item."""
     lines = sales.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-    pairs = lines.select("sls_ord_num", text_key("sls_prd_key").alias("item")).distinct()
-    return pairs.groupBy("sls_ord_num").agg(F.collect_list("item").alias("items"))
+    return lines.select("sls_ord_num", text_key("sls_prd_key").alias("item")).distinct()
 
 
 def frequent_pairs(sales: DataFrame, min_share: float = MIN_SUPPORT_SHARE,
                    min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
     """Pairs (a < b) in at least max(min_orders, ceil(min_share * N)) of the
     N baskets, with support, confidence (a -> b) and lift."""
-    b = baskets(sales).persist()
-    n = b.count()
-    threshold = max(min_orders, math.ceil(min_share * n)) if n else min_orders
-    if n == 0:
-        schema = ("product_a string, product_b string, pair_orders bigint, support double, "
-                  "confidence double, lift double")
-        return b.sparkSession.createDataFrame([], schema)
-    # FP-growth keeps itemsets seen in at least ceil(minSupport * N) baskets.
-    model = FPGrowth(itemsCol="items", minSupport=(threshold - 0.5) / n, minConfidence=1.0).fit(b)
-    itemsets = model.freqItemsets
-    singles = itemsets.where(F.size("items") == 1).select(F.col("items")[0].alias("item"),
-                                                           F.col("freq").alias("item_orders"))
-    pairs = (itemsets.where((F.size("items") == 2) & (F.col("freq") >= threshold))
-             .select(F.array_min("items").alias("product_a"), F.array_max("items").alias("product_b"),
-                     F.col("freq").alias("pair_orders")))
-    sa = singles.select(F.col("item").alias("product_a"), F.col("item_orders").alias("a_orders"))
-    sb = singles.select(F.col("item").alias("product_b"), F.col("item_orders").alias("b_orders"))
-    joined = pairs.join(F.broadcast(sa), "product_a").join(F.broadcast(sb), "product_b")
+    items = basket_items(sales).persist()
+    n = items.agg(F.count_distinct("sls_ord_num")).first()[0]
+    threshold = max(min_orders, math.ceil(min_share * n))
+    singles = items.groupBy("item").agg(F.count(F.lit(1)).alias("orders")).where(F.col("orders") >= threshold)
+    baskets = items.join(singles, "item").groupBy("sls_ord_num").agg(F.array_sort(F.collect_list("item")).alias("items"))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    pairs = baskets.select("items", F.posexplode("items").alias("at", "product_a")).select("product_a", F.explode(later).alias("product_b"))
+    pairs = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("pair_orders")).where(F.col("pair_orders") >= threshold)
+    a, b = (singles.select(F.col("item").alias(f"product_{x}"), F.col("orders").alias(f"{x}_orders")) for x in "ab")
+    joined = pairs.join(a, "product_a").join(b, "product_b")
     return joined.select(
-        "product_a", "product_b", F.col("pair_orders").cast("bigint").alias("pair_orders"),
+        "product_a", "product_b", "pair_orders",
         (F.col("pair_orders") / F.lit(n)).alias("support"),
         (F.col("pair_orders") / F.col("a_orders")).alias("confidence"),
         ((F.col("pair_orders") / F.lit(n)) / ((F.col("a_orders") / F.lit(n)) * (F.col("b_orders") / F.lit(n))))

@@ -147,7 +147,7 @@ def _ok(field: str, sql_type: str) -> str:
     return f"({field} = '' OR (regexp_full_match({field}, '-?[0-9]+') AND TRY_CAST({field} AS {sql_type}) IS NOT NULL))"
 
 
-_CLASSIFIED_SQL = f"""
+CLASSIFIED_SQL = f"""
 lines AS (
   SELECT batch_id, file_name, line_no, received_at,
     CASE WHEN suffix(line, chr(13)) THEN substring(line, 1, length(line) - 1) ELSE line END AS text
@@ -183,20 +183,20 @@ ingested AS (
   FROM classified c JOIN deliveries d ON c.batch_id = d.batch_id
   WHERE c.reason IS NULL AND NOT d.refused)"""
 
-INGEST_SALES_FEED_FILES_SQL = "WITH " + _CLASSIFIED_SQL + "\nSELECT * FROM ingested"
+INGEST_SALES_FEED_FILES_SQL = "WITH " + CLASSIFIED_SQL + "\nSELECT * FROM ingested"
 
-QUARANTINE_SALES_FEED_REJECTS_SQL = "WITH " + _CLASSIFIED_SQL + """
+QUARANTINE_SALES_FEED_REJECTS_SQL = "WITH " + CLASSIFIED_SQL + """
 SELECT c.batch_id, c.file_name, c.line_no, c.text AS line,
   coalesce(c.reason, CASE WHEN d.refused THEN 'file_rejected' END) AS reason
 FROM classified c JOIN deliveries d ON c.batch_id = d.batch_id
 WHERE c.reason IS NOT NULL OR d.refused"""
 
-INCREMENTAL_SALES_FEED_APPEND_SQL = "WITH " + _CLASSIFIED_SQL + "\nSELECT * FROM ledger"
+INCREMENTAL_SALES_FEED_APPEND_SQL = "WITH " + CLASSIFIED_SQL + "\nSELECT * FROM ledger"
 
-LOADED_ROWS_SQL = "WITH " + _CLASSIFIED_SQL + """
+LOADED_ROWS_SQL = "WITH " + CLASSIFIED_SQL + """
 SELECT i.* FROM ingested i JOIN ledger g ON i.batch_id = g.batch_id WHERE g.status = 'loaded'"""
 
-FEED_LATENESS_PROFILE_SQL = "WITH " + _CLASSIFIED_SQL + f""",
+FEED_LATENESS_PROFILE_SQL = "WITH " + CLASSIFIED_SQL + f""",
 loaded AS (SELECT i.* FROM ingested i JOIN ledger g ON i.batch_id = g.batch_id WHERE g.status = 'loaded'),
 dated AS (
   SELECT l.batch_id, CAST(s.received_at AS DATE) - CASE WHEN l.sls_order_dt > 0
@@ -206,7 +206,7 @@ dated AS (
 SELECT CAST(lateness_days AS INTEGER) AS lateness_days, count(*) AS lines, count(DISTINCT batch_id) AS deliveries
 FROM dated WHERE lateness_days IS NOT NULL GROUP BY 1"""
 
-STREAM_DAILY_ORDER_REVENUE_SQL = "WITH " + _CLASSIFIED_SQL + """,
+STREAM_DAILY_ORDER_REVENUE_SQL = "WITH " + CLASSIFIED_SQL + """,
 loaded AS (SELECT i.* FROM ingested i JOIN ledger g ON i.batch_id = g.batch_id WHERE g.status = 'loaded'),
 dated AS (SELECT *, CASE WHEN sls_order_dt > 0 AND length(CAST(sls_order_dt AS VARCHAR)) = 8
     THEN CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END AS order_date FROM loaded)
@@ -214,8 +214,8 @@ SELECT order_date, count(*) AS lines, CAST(sum(sls_sales) AS BIGINT) AS total_sa
   CAST(sum(sls_quantity) AS BIGINT) AS total_quantity
 FROM dated WHERE order_date IS NOT NULL GROUP BY order_date"""
 
-STREAM_FEED_ARRIVALS_HOURLY_SQL = "WITH " + _CLASSIFIED_SQL + """
-SELECT date_trunc('hour', received_at) AS window_start, count(*) AS data_lines,
-  count(*) FILTER (WHERE reason IS NULL) AS good_lines, count(*) FILTER (WHERE reason IS NOT NULL) AS bad_lines,
-  count(DISTINCT batch_id) AS deliveries
-FROM classified GROUP BY 1"""
+STREAM_FEED_ARRIVALS_HOURLY_SQL = "WITH " + CLASSIFIED_SQL + """
+SELECT date_trunc('hour', l.received_at) AS window_start, count(c.line_no) AS data_lines,
+  count(c.line_no) FILTER (WHERE c.reason IS NULL) AS good_lines, count(c.line_no) FILTER (WHERE c.reason IS NOT NULL) AS bad_lines,
+  count(DISTINCT l.batch_id) AS deliveries
+FROM lines l LEFT JOIN classified c ON c.batch_id = l.batch_id AND c.line_no = l.line_no GROUP BY 1"""

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.functions.text import text_key
 from strata.operators.windows import latest_per_key
 from strata.plans import silver
 from strata.settings import RunSettings
@@ -75,7 +76,7 @@ def upsert_customers(warehouse: Warehouse, batch_rows: DataFrame, merge_ts: dt.d
 def _products(raw_rows: DataFrame) -> DataFrame:
     """Silver product versions of rows made by ``_with_raw``, which hold all versions of their products."""
     built = silver.product_versions(raw_rows)
-    return _bucketed(built, "crm_prd_info", silver.text_key("raw.prd_key"))
+    return _bucketed(built, "crm_prd_info", text_key("raw.prd_key"))
 
 
 def store_product_history(warehouse: Warehouse, bronze_rows: DataFrame, settings: RunSettings) -> None:
@@ -93,7 +94,7 @@ def merge_product_versions(warehouse: Warehouse, batch_rows: DataFrame, merge_ts
     carry the merge time, others keep their load time."""
     fields = CRM_PRD_INFO.fieldNames()
     batch = _with_raw(batch_rows, fields, merge_ts)
-    touched = _touched(batch.select(key_bucket(silver.text_key("prd_key")).alias(BUCKET)))
+    touched = _touched(batch.select(key_bucket(text_key("prd_key")).alias(BUCKET)))
     if touched:
         stored = warehouse.read_buckets(*PRODUCTS, touched).select("raw.*", "raw", LOADED)
         fresh = batch.join(stored.select(F.col("raw").alias("known")), F.col("raw") == F.col("known"), "left_anti")

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from strata.plans import checks, gold, silver
 from strata.settings import RunSettings
-from strata.sources.feeds import LOAD_ORDER
+from strata.sources.feeds import FEED_SCHEMAS, LOAD_ORDER
 from strata.sources.warehouse import Warehouse
 
 AUDIT_SCHEMA = T.StructType([
@@ -199,6 +199,32 @@ def restart_refresh(spark: SparkSession, read_feed: Callable[[str], DataFrame],
     return refresh_warehouse(spark, read_feed, warehouse, settings)
 
 
+def table_schemas(spark: SparkSession, settings: RunSettings) -> dict[str, dict[str, T.StructType]]:
+    """The schemas of the bronze and silver tables by layer, in load order."""
+    empty = {name: spark.createDataFrame([], schema) for name, schema in FEED_SCHEMAS.items()}
+    return {"bronze": dict(FEED_SCHEMAS), "silver": {name: silver.BUILDS[name](empty[name], settings).schema for name in LOAD_ORDER}}
+
+
+def reset_warehouse(warehouse: Warehouse, settings: RunSettings) -> Warehouse:
+    """Empty a named warehouse and set up its typed bronze and silver tables.
+
+    All that it held is gone for everyone who opens it from now on; other
+    warehouses stay as they are.  Returns the warehouse to go on with."""
+    return warehouse.reset(table_schemas(warehouse.spark, settings))
+
+
+def inventory(warehouse: Warehouse) -> DataFrame:
+    """The feed, dimension and fact tables that a warehouse holds, with their columns and rows."""
+    rows = []
+    for layer, names in {"bronze": LOAD_ORDER, "silver": LOAD_ORDER, "gold": [name for name, _ in GOLD_TABLES]}.items():
+        for name in names:
+            if warehouse.exists(layer, name):
+                table = warehouse.read(layer, name)
+                rows.append((warehouse.name, layer, name, len(table.columns), table.count()))
+    schema = "warehouse string, layer string, table_name string, n_columns int, row_count bigint"
+    return warehouse.spark.createDataFrame(rows, schema)
+
+
 # Reference SQL (DuckDB dialect) for the row counts a refresh reports, over
 # the raw feeds registered as views under their own names.
 def _refresh_sql() -> str:

@@ -43,14 +43,15 @@ def _number_ok(field: Column, dtype: T.DataType) -> Column:
     return (field == F.lit("")) | (digits & fits)
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
-    """Data lines (header and empty lines dropped) with their fields.
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """All lines with what they hold.
 
-    Adds ``text`` (the line without its trailing CR), ``fields`` (the split
-    text), ``n_fields`` and ``reason`` (NULL for a good line, else
-    ``field_count`` or ``bad_number``)."""
+    Adds ``text`` (the line without its trailing CR), ``is_data`` (false for
+    headers and empty lines), ``fields`` (the split text), ``n_fields`` and
+    ``reason`` (``field_count`` or ``bad_number`` for a bad data line, else
+    NULL)."""
     df = (lines.withColumn("text", strip_carriage_return(F.col("line")))
-          .where((F.col("line_no") != 1) & (F.col("text") != F.lit("")))
+          .withColumn("is_data", (F.col("line_no") != 1) & (F.col("text") != F.lit("")))
           .withColumn("fields", F.split(F.col("text"), SEPARATOR, -1))
           .withColumn("n_fields", F.size("fields")))
     numbers_ok = None
@@ -58,11 +59,17 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         if isinstance(f.dataType, (T.IntegerType, T.LongType)):
             ok = _number_ok(F.col("fields")[i], f.dataType)
             numbers_ok = ok if numbers_ok is None else numbers_ok & ok
-    reason = (F.when(F.col("n_fields") != len(SALES_FIELDS), F.lit(REASON_FIELD_COUNT))
+    reason = (F.when(~F.col("is_data"), F.lit(None))
+              .when(F.col("n_fields") != len(SALES_FIELDS), F.lit(REASON_FIELD_COUNT))
               .when(~numbers_ok, F.lit(REASON_BAD_NUMBER)))
     return df.withColumn("reason", reason)
 
 
+def classify_lines(lines: DataFrame) -> DataFrame:
+    """Data lines (header and empty lines dropped) with their fields; see ``judge_lines``."""
+    return judge_lines(lines).where("is_data").drop("is_data")
+
+
 def delivery_summary(classified: DataFrame, all_lines: DataFrame, max_bad_lines: int = MAX_BAD_LINES) -> DataFrame:
     """One row per delivery: file name, first arrival, good/bad line counts
     and whether it is refused for too many bad lines."""

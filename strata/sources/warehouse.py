@@ -134,6 +134,11 @@ class Warehouse:
             return [f"{root}/{n}" for n in writes[last:]]
         return [root] if any(not n.startswith("_") and not n.endswith(kinds) for n in names) else []
 
+    def refreshed_at(self, layer: str, table: str) -> int:
+        """When the last complete refresh of a table began, in nanoseconds; 0 if there was none."""
+        writes = [f.rsplit("/", 1)[-1] for f in self.folders(layer, table)]
+        return max((int(w.split("-")[0]) for w in writes if w.endswith(_REFRESH)), default=0)
+
     def joint_writes(self, layer: str, table: str) -> list[str]:
         """Ids of the joint writes that are part of the table now."""
         return [n.rsplit("/", 1)[-1].split("-")[1] for n in self.folders(layer, table) if _JOINT in n]

@@ -90,9 +90,9 @@ class FeedStreamProcessor:
                       F.sum("sls_quantity").cast("bigint").alias("quantity")))
         self._write(daily, DAILY, epoch_id)
 
-        hourly = (classified.groupBy("batch_id", F.window("received_at", "1 hour").start.alias("window_start"))
-                  .agg(F.count(F.lit(1)).alias("data_lines"),
-                       F.count_if(F.col("reason").isNull()).alias("good_lines"),
+        hourly = (fl.judge_lines(lines).groupBy("batch_id", F.window("received_at", "1 hour").start.alias("window_start"))
+                  .agg(F.count_if("is_data").alias("data_lines"),
+                       F.count_if(F.col("is_data") & F.col("reason").isNull()).alias("good_lines"),
                        F.count_if(F.col("reason").isNotNull()).alias("bad_lines")))
         self._write(hourly, HOURLY, epoch_id)
         summary.unpersist()
@@ -186,7 +186,8 @@ def daily_order_revenue(warehouse: Warehouse) -> DataFrame:
 
 def feed_arrivals_hourly(warehouse: Warehouse) -> DataFrame:
     """Data, good and bad lines and deliveries per arrival hour (every line
-    judged alone; no delivery rule)."""
+    judged alone; no delivery rule).  Headers and empty lines count for the
+    hour's deliveries, and make an hour appear."""
     return (_latest(warehouse, HOURLY, loaded_only=False).groupBy("window_start")
             .agg(F.sum("data_lines").cast("bigint").alias("data_lines"),
                  F.sum("good_lines").cast("bigint").alias("good_lines"),

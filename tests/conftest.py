@@ -15,7 +15,7 @@ import pytest
 from strata.session import build_session
 
 FEED_TABLES = ["crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
-               "erp_px_cat_g1v2", "sales_feed_lines"]
+               "erp_px_cat_g1v2", "sales_feed_lines", "erp_loc_history", "sales_feed_manifest", "feed_file_lines"]
 
 
 def data_dir(scale: str) -> str:
