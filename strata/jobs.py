@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from strata.plans import gold, silver
 from strata.settings import RunSettings
-from strata.sources.feeds import read_table
+from strata.sources.feeds import FEED_SCHEMAS, read_table
 from strata.sources.warehouse import Warehouse
 
 
@@ -341,6 +341,27 @@ def feed_lateness_profile(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 # Warehouse runs --------------------------------------------------------------------
 
+def profile_bronze_columns(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Missing, blank and distinct values, range and longest text of every column of the six feeds."""
+    from strata.plans.feed_profile import profile_columns
+    return profile_columns({name: read_table(spark, feeds_dir, name) for name in FEED_SCHEMAS})
+
+
+def check_text_length(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Feed texts that are longer than the warehouse's text columns."""
+    from strata.plans.feed_profile import long_texts
+    return long_texts({name: read_table(spark, feeds_dir, name) for name in FEED_SCHEMAS})
+
+
+def load_bronze_keeping_rejects(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Load bronze from the text of the delivered files; returns the refused lines with their reasons.
+
+    The tables lie apart from those that are loaded from the typed feeds."""
+    from strata.plans.file_load import load_bronze_keeping_rejects as load
+    wh = source_warehouse(spark, feeds_dir).scoped("files")
+    return load(read_table(spark, feeds_dir, "feed_file_lines"), wh, _settings(spark))
+
+
 def dim_customers_history(spark: SparkSession, feeds_dir: str) -> DataFrame:
     """Periods in which each customer's marital status, gender and country stayed the same."""
     from strata.plans.customer_history import dim_customers_history as build

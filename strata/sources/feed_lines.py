@@ -36,7 +36,7 @@ def strip_carriage_return(col: Column) -> Column:
     return F.when(col.endswith("\r"), F.substring(col, F.lit(1), F.length(col) - 1)).otherwise(col)
 
 
-def _number_ok(field: Column, dtype: T.DataType) -> Column:
+def number_ok(field: Column, dtype: T.DataType) -> Column:
     """Empty, or an optional minus sign and digits that fit ``dtype``."""
     digits = field.rlike(r"^-?[0-9]+\z")
     fits = field.try_cast(dtype).isNotNull()
@@ -57,7 +57,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     numbers_ok = None
     for i, f in enumerate(CRM_SALES_DETAILS.fields):
         if isinstance(f.dataType, (T.IntegerType, T.LongType)):
-            ok = _number_ok(F.col("fields")[i], f.dataType)
+            ok = number_ok(F.col("fields")[i], f.dataType)
             numbers_ok = ok if numbers_ok is None else numbers_ok & ok
     reason = (F.when(~F.col("is_data"), F.lit(None))
               .when(F.col("n_fields") != len(SALES_FIELDS), F.lit(REASON_FIELD_COUNT))
