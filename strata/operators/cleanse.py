@@ -14,12 +14,6 @@ from strata.functions.money import derived_price, repaired_amount
 from strata.functions.text import strip_spaces
 
 
-def project(df: DataFrame, mapping: Mapping[str, str | Column]) -> DataFrame:
-    """Select columns under business names: {new_name: source column or expression}."""
-    return df.select(*[(F.col(src) if isinstance(src, str) else src).alias(name)
-                       for name, src in mapping.items()])
-
-
 def drop_null_keys(df: DataFrame, keys: Iterable[str]) -> DataFrame:
     cond = None
     for k in keys:

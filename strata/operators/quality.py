@@ -89,13 +89,6 @@ def violations(df: DataFrame, predicate: Column, columns: Sequence[str | Column]
     return df.where(predicate).select(*columns)
 
 
-def count_violations(df: DataFrame, predicates: Mapping[str, Column]) -> dict[str, int]:
-    """Count several row rules over one table in a single scan."""
-    row = df.agg(*[F.count_if(F.coalesce(p, F.lit(False))).alias(name)
-                   for name, p in predicates.items()]).collect()[0]
-    return {name: int(row[name]) for name in predicates}
-
-
 # Set rules -------------------------------------------------------------------
 
 def repeated_or_null_key(df: DataFrame, key: str, count_name: str = "duplicate_count") -> DataFrame:
@@ -115,8 +108,3 @@ def repeated_text_keys(df: DataFrame, keys: Sequence[str], count_name: str) -> D
 def profile(df: DataFrame, col: str) -> DataFrame:
     """Distinct values of one column (binary comparison)."""
     return df.select(col).distinct()
-
-
-def inspect(df: DataFrame) -> DataFrame:
-    """Every row, for a person to read."""
-    return df

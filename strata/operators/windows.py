@@ -55,13 +55,6 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def assign_keys(df: DataFrame, order_cols: Sequence[str], name: str,
-                rows_per_bucket: int = 2_000_000, sample_per_bucket: int = 64,
-                seed: int = 17) -> DataFrame:
-    """See ``number_rows``; returns only the numbered DataFrame."""
-    return number_rows(df, order_cols, name, rows_per_bucket, sample_per_bucket, seed)[0]
-
-
 def number_rows(df: DataFrame, order_cols: Sequence[str], name: str,
                 rows_per_bucket: int = 2_000_000, sample_per_bucket: int = 64,
                 seed: int = 17) -> tuple[DataFrame, int]:
