@@ -491,6 +491,52 @@ def merge_product_history_scd2(spark: SparkSession, feeds_dir: str) -> DataFrame
     return merge_product_versions(wh, feed.where(start >= cutoff), _merge_time(settings), settings)
 
 
+def _take_late_customers(spark: SparkSession, feeds_dir: str) -> Warehouse:
+    """Build a warehouse without the CRM rows created from the batch date on, then take those in."""
+    from pyspark.sql import functions as F
+    from strata.plans import refresh
+    from strata.plans.late_customers import take_customers
+    settings = _settings(spark)
+    wh = source_warehouse(spark, feeds_dir).scoped("late_customers")
+    late = F.coalesce(F.col("cst_create_date") >= F.lit(CUSTOMER_BATCH_FROM).cast("date"), F.lit(False))
+    read = _feed_reader(spark, feeds_dir)
+    refresh.load_bronze(spark, lambda name: read(name).where(~late) if name == "crm_cust_info" else read(name), wh)
+    refresh.load_silver(spark, wh, settings)
+    refresh.build_gold_layer(spark, wh, settings)
+    take_customers(wh, read("crm_cust_info").where(late), settings)
+    return wh
+
+
+def refresh_dim_customers_keeping_keys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The stored customer dimension after late CRM rows; known customers keep their keys."""
+    return _take_late_customers(spark, feeds_dir).read("gold", "dim_customers")
+
+
+def relink_sales_to_late_customers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """The stored fact after late CRM rows, with the sales of new customers linked to them."""
+    return _take_late_customers(spark, feeds_dir).read("gold", "fact_sales")
+
+
+def restate_costs_after_late_versions(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Monthly cost of sales before and after the ended product versions arrived late."""
+    from strata.plans import late_costs
+    settings = _settings(spark)
+    wh = source_warehouse(spark, feeds_dir).scoped("late_costs")
+    products = read_table(spark, feeds_dir, "crm_prd_info")
+    late_costs.store_costed_sales(
+        wh, silver_frames(spark, feeds_dir, settings)["crm_sales_details"], products.where("prd_end_dt IS NULL"), settings)
+    late_costs.restate_costs(wh, products.where("prd_end_dt IS NOT NULL"), settings)
+    return late_costs.restated_months(wh)
+
+
+def reconcile_sales_across_layers(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    """Lines and amounts of the raw feed, silver and gold per order month."""
+    from strata.plans.layer_reports import reconcile_sales
+    settings = _settings(spark)
+    return reconcile_sales(read_table(spark, feeds_dir, "crm_sales_details"),
+                           silver_frames(spark, feeds_dir, settings)["crm_sales_details"], star(spark, feeds_dir, settings).fact_sales)
+
+
 # Basket analysis and models ---------------------------------------------------------
 
 def frequent_product_pairs(spark: SparkSession, feeds_dir: str) -> DataFrame:

@@ -35,13 +35,15 @@ def waiting_rows(warehouse: Warehouse) -> DataFrame:
     return rows.join(known, "batch_id", "left_anti")
 
 
-def load_waiting_rows(warehouse: Warehouse, settings: RunSettings) -> None:
-    """Add the waiting rows to silver and gold; does nothing if there are none.
-
-    Gold must have been built after silver, as otherwise the fact would miss
-    or repeat lines."""
+def require_current_fact(warehouse: Warehouse) -> None:
+    """Refuse to change a fact that was built before the stored silver sales, as it would miss or repeat lines."""
     if warehouse.refreshed_at(*FACT) < warehouse.refreshed_at(*SALES):
         raise ValueError("silver sales are newer than the sales fact: build the gold layer first")
+
+
+def load_waiting_rows(warehouse: Warehouse, settings: RunSettings) -> None:
+    """Add the waiting rows to silver and gold; does nothing if there are none."""
+    require_current_fact(warehouse)
     rows = waiting_rows(warehouse)
     if rows.isEmpty():
         return

@@ -44,8 +44,8 @@ class Dimension:
     rows: int
 
 
-def dim_customers(crm: DataFrame, erp: DataFrame, loc: DataFrame, settings: RunSettings) -> "Dimension":
-    """CRM customers enriched with ERP birth date and country.
+def customer_rows(crm: DataFrame, erp: DataFrame, loc: DataFrame, settings: RunSettings) -> DataFrame:
+    """CRM customers enriched with ERP birth date and country, without surrogate keys.
 
     Every matching ERP row yields a row (repeated ERP ids multiply the
     customer); unmatched customers keep one row with NULL attributes."""
@@ -53,7 +53,7 @@ def dim_customers(crm: DataFrame, erp: DataFrame, loc: DataFrame, settings: RunS
         (erp.select(F.col("cid").alias("erp_cid"), "bdate", "gen"), text_key("erp_cid"), ["bdate", "gen"]),
         (loc.select(F.col("cid").alias("loc_cid"), "cntry"), text_key("loc_cid"), ["cntry"]),
     ], settings.broadcast_max_rows, settings.hot_key_share)
-    rows = enriched.select(
+    return enriched.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -64,6 +64,11 @@ def dim_customers(crm: DataFrame, erp: DataFrame, loc: DataFrame, settings: RunS
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def dim_customers(crm: DataFrame, erp: DataFrame, loc: DataFrame, settings: RunSettings) -> "Dimension":
+    """The rows of ``customer_rows``, numbered from 1."""
+    rows = customer_rows(crm, erp, loc, settings)
     keyed, n = number_rows(rows, CUSTOMER_KEY_ORDER, "customer_key", settings.key_bucket_rows)
     return Dimension(keyed.select(*DIM_CUSTOMERS_COLUMNS), n)
 

@@ -470,7 +470,7 @@ SELECT replace(substr(prd_key, 1, 5), '-', '_') AS cat_id, substr(prd_key, 7) AS
   CAST(coalesce(prd_cost, 0) AS INTEGER) AS prd_cost, CAST(coalesce(prd_cost, 0) - prev_cost AS INTEGER) AS cost_change
 FROM (SELECT *, lag(coalesce(prd_cost, 0)) OVER w AS prev_cost, row_number() OVER w AS rn FROM crm_prd_info
       WINDOW w AS (PARTITION BY upper(rtrim(prd_key, ' ')) ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST,
-        prd_key NULLS FIRST, prd_nm NULLS FIRST, prd_cost NULLS FIRST, prd_line NULLS FIRST, prd_end_dt NULLS FIRST))
+        coalesce(prd_cost, 0), prd_key NULLS FIRST, prd_nm NULLS FIRST, prd_line NULLS FIRST, prd_end_dt NULLS FIRST))
 WHERE rn > 1"""
 
 UNMATCHED_ERP_RECORDS_SQL = _silver_sql("""

@@ -156,6 +156,14 @@ class Warehouse:
             return self.read_buckets(layer, table)
         return self.spark.read.parquet(*(folders or [self.path(layer, table)]))
 
+    def read_together(self, layer: str, tables: list[str]) -> dict[str, DataFrame]:
+        """Several tables as they were at one moment, also while a joint write to them is committed."""
+        while True:
+            before = [self.folders(layer, t) for t in tables]
+            found = {t: self.read(layer, t) for t in tables}
+            if before == [self.folders(layer, t) for t in tables]:
+                return found
+
     def store_buckets(self, df: DataFrame, layer: str, table: str) -> None:
         """Full refresh of a table that later merges replace bucket by bucket; ``df`` has the column ``key_bucket``."""
         df.hint("rebalance", BUCKET).write.partitionBy(BUCKET).parquet(self._new_folder(layer, table, _REFRESH))
