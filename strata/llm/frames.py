@@ -27,10 +27,10 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     return files.makeQualified(path).toString()
 
 
-def stored(table: DataFrame, name: str) -> DataFrame:
+def stored(table: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """The table, written to a shared folder and read from there, so that its rows are made only once."""
     folder = f"{shared_folder(table.sparkSession, name)}/table"
-    table.write.parquet(folder)
+    table.write.option("compression", codec).parquet(folder)
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 

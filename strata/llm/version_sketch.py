@@ -117,18 +117,24 @@ def differences(pairs: DataFrame) -> DataFrame:
     return cells.select("row", "pair", F.when(F.col("group") == _FOUND, F.col("key")).alias("digest"), "count")
 
 
-def likeness(versions: DataFrame, own: str, others: dict[str, str]) -> DataFrame:
+def likeness(versions: DataFrame, own: str, others: dict[str, str], made: dict[str, Column] | None = None) -> DataFrame:
     """Compare a column of digests with others; ``others`` names the result for each of them.
 
     A result is the share of all passages that both texts have, from 0 to 1;
     two texts without passages are alike. Pairs whose cells can't be taken
-    apart are compared again with twice as many.
+    apart are compared again with twice as many. ``made`` names further columns
+    to make of the digests, which are not returned themselves.
+
+    A row's digests are stored side by side, where what its texts share takes
+    little room, and a second time only if the row has to be compared again.
     """
-    columns = [c for c in versions.columns if c not in others.values()]
-    todo = stored(versions.select(*columns, F.monotonically_increasing_id().alias("__row"), F.lit(1).alias("__scale")), "versions")
+    sides, results, made = [own, *others], list(others.values()), made or {}
+    kept = [c for c in versions.columns if c not in (*sides, *results, *made)]
+    row = F.monotonically_increasing_id().alias("__row")
+    todo = stored(versions.select(*kept, F.array(*sides).alias("__sides"), row, F.lit(1).alias("__scale")), "versions", "zstd")
     done = []
     while True:
-        todo = todo.repartition("__row")
+        todo = todo.repartition("__row").withColumns({c: F.col("__sides")[i] for i, c in enumerate(sides)})
         sizes = {c: F.size(own) + F.size(c) for c in others}
         pairs = [
             F.struct(F.lit(i).alias("pair"), F.col(own).alias("a"), F.col(c).alias("b"), ((sizes[c] + SPARE_CELLS) * F.col("__scale")).alias("cells"))
@@ -142,10 +148,11 @@ def likeness(versions: DataFrame, own: str, others: dict[str, str]) -> DataFrame
             F.when(sizes[c] == 0, 1.0).otherwise((sizes[c] - differing[c]) / (sizes[c] + differing[c])).alias(name)
             for c, name in others.items()
         ]
-        whole = F.coalesce("__left", F.lit(0)) == 0
-        tried = todo.join(counts, "__row", "left").select(*columns, *alike, "__row", "__scale", whole.alias("__whole"))
-        tried = stored(tried, "likeness")
-        done.append(tried.where("__whole").select(*columns, *others.values()))
-        todo = tried.where("NOT __whole").select(*columns, "__row", (F.col("__scale") * 2).alias("__scale"))
+        again = F.when(F.col("__left") > 0, F.col("__sides")).alias("__sides")
+        new = [column.alias(name) for name, column in made.items()]
+        tried = stored(todo.join(counts, "__row", "left").select(*kept, *new, *alike, "__row", "__scale", again), "likeness", "zstd")
+        kept, made = [*kept, *made], {}
+        done.append(tried.where("__sides IS NULL").select(*kept, *results))
+        todo = tried.where("__sides IS NOT NULL").select(*kept, "__sides", "__row", (F.col("__scale") * 2).alias("__scale"))
         if todo.isEmpty():
             return reduce(DataFrame.unionAll, done)
