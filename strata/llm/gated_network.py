@@ -1,7 +1,9 @@
 """A small bidirectional gated recurrent network with attention pooling, in numpy.
 
-It reads windows of word vectors and gives each window one logit. The two
-directions run side by side as one batch, each with weights of its own.
+It reads blocks of word vectors and gives every window of a block one logit:
+the attention is shared out anew among the words of each window, while the
+recurrent states are computed once for the block. The two directions run side
+by side as one batch, each with weights of its own.
 """
 
 from __future__ import annotations
@@ -47,19 +49,20 @@ def gate_inputs(weights: Weights, vectors: np.ndarray) -> np.ndarray:
     return weights["x"] @ vectors.T + weights["b"]
 
 
-def forward(weights: Weights, gates: np.ndarray, words: np.ndarray, keep: bool = False) -> tuple[np.ndarray, tuple | None]:
-    """Logits of windows; ``words`` has, per window, the columns of ``gates`` to read.
+def forward(weights: Weights, gates: np.ndarray, words: np.ndarray, window: int, keep: bool = False) -> tuple[np.ndarray, tuple | None]:
+    """Logits of all windows of ``window`` words: a row for each place in a block where one starts, a column for each block.
 
-    With ``keep``, also what ``gradients`` needs.
+    ``words`` has, per block, the columns of ``gates`` to read. With ``keep``,
+    also what ``gradients`` needs.
     """
-    windows, length = words.shape
+    blocks, length = words.shape
     hidden = weights["h"].shape[2]
-    state = np.zeros((2, hidden, windows), np.float32)
-    both = np.empty((length, 2 * hidden, windows), np.float32)
+    state = np.zeros((2, hidden, blocks), np.float32)
+    both = np.empty((length, 2 * hidden, blocks), np.float32)
     columns = np.ascontiguousarray(words.T)
     steps = []
     for t in range(length):
-        given = np.empty((2, 3 * hidden, windows), np.float32)
+        given = np.empty((2, 3 * hidden, blocks), np.float32)
         np.take(gates[0], columns[t], axis=1, out=given[0], mode="clip")
         np.take(gates[1], columns[length - 1 - t], axis=1, out=given[1], mode="clip")
         own = weights["h"] @ state
@@ -71,18 +74,22 @@ def forward(weights: Weights, gates: np.ndarray, words: np.ndarray, keep: bool =
         state = new + z * (state - new)
         both[t, :hidden], both[length - 1 - t, hidden:] = state
     seen = _tanh(weights["a"] @ both)
-    score = (weights["v"] @ seen)[:, 0]
-    share = np.exp(score - score.max(axis=0))
-    share /= share.sum(axis=0)
-    pooled = (share[:, None] * both).sum(axis=0)
-    logits = (weights["o"] @ pooled)[0] + weights["c"]
-    return logits, (steps, both, seen, share, pooled) if keep else None
+    # The scores are sums of a few bounded terms, so their exponentials stay finite.
+    force = np.exp((weights["v"] @ seen)[:, 0])
+    worth = force * (weights["o"] @ both)[:, 0]
+    starts = length - window + 1
+    logits = sum(worth[i : i + starts] for i in range(window)) / sum(force[i : i + starts] for i in range(window)) + weights["c"]
+    return logits, (steps, both, seen, force) if keep else None
 
 
-def gradients(weights: Weights, vectors: np.ndarray, words: np.ndarray, kept: tuple, error: np.ndarray) -> Weights:
-    """Gradients of all weights; ``error`` is the loss's gradient by each logit."""
-    steps, both, seen, share, pooled = kept
+def gradients(weights: Weights, vectors: np.ndarray, words: np.ndarray, kept: tuple, start: np.ndarray, window: int, error: np.ndarray) -> Weights:
+    """Gradients of all weights by one window of each block, which begins at ``start``; ``error`` is the loss's gradient by its logit."""
+    steps, both, seen, force = kept
     length, hidden = len(steps), weights["h"].shape[2]
+    place = np.arange(length)[:, None] - start
+    share = np.where((place >= 0) & (place < window), force, np.float32(0))
+    share /= share.sum(axis=0)
+    pooled = (share[:, None] * both).sum(axis=0)
     out = {k: np.zeros_like(v) for k, v in weights.items()}
     out["c"][:] = error.sum()
     out["o"] = (pooled @ error)[None]

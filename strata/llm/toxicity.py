@@ -1,11 +1,13 @@
 """Toxicity of whole texts, from a recurrent network over all overlapping windows.
 
 A word's vector holds how much more often the word, and the character n-grams
-in it, occur in toxic documents than in others. The network reads windows of
-words in both directions and pools them by attention. A document is as toxic as
-its most toxic window, so long documents hide nothing. Labels tell only about
-whole documents; while training, each document is therefore represented by the
-windows that the network finds most toxic in it.
+in it, occur in toxic documents than in others. The network reads blocks of
+words in both directions and pools the states of every window by attention.
+Neighbouring blocks overlap so far that each window of a text lies in exactly
+one of them. A document is as toxic as its most toxic window, so long documents
+hide nothing. Labels tell only about whole documents; while training, each
+document is therefore represented by the windows that the network finds most
+toxic in it.
 """
 
 from __future__ import annotations
@@ -21,8 +23,11 @@ from strata.llm.frames import join_small
 from strata.llm.gated_network import Adam, Weights, forward, gate_inputs, gradients, new_weights
 from strata.llm.words import IS_LETTER, TextSlice, text_slices
 
+#: Words in a window, and in the blocks that the network reads.
 WINDOW = 12
-STRIDE = 6
+BLOCK = 48
+#: Windows that begin in one block.
+STARTS = BLOCK - WINDOW + 1
 HIDDEN = 8
 #: Lengths in bytes of the character n-grams.
 GRAMS = (3, 4, 5)
@@ -32,8 +37,8 @@ SAMPLE_BYTES = 8_000
 #: Documents with a higher score count as toxic.
 THRESHOLD = 0.3
 FOLDS = 4
-#: Windows that the network reads at once; their states fit into a core's cache.
-CHUNK = 4096
+#: Blocks that the network reads at once; their states fit into a core's cache.
+CHUNK = 1024
 _TABLE_BITS = 20
 
 
@@ -103,15 +108,26 @@ def word_vectors(text: WordText, evidence: Evidence) -> np.ndarray:
     return out
 
 
-def windows(text: WordText) -> tuple[np.ndarray, np.ndarray]:
-    """All overlapping windows as rows of distinct words, and each window's text. A text has one at least."""
+def blocks(text: WordText) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Blocks as rows of distinct words, each block's text, and how many windows begin in it.
+
+    A text has one window at least; what it lacks in words is filled up with no word.
+    """
     sizes = np.diff(text.bounds)
-    count = np.maximum(-(-(sizes - WINDOW) // STRIDE), 0) + 1
+    windows = np.maximum(sizes - WINDOW, 0) + 1
+    count = -(-windows // STARTS)
     owner = np.repeat(np.arange(len(sizes)), count)
-    inside = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
-    at = (text.bounds[owner] + inside * STRIDE)[:, None] + np.arange(WINDOW)
+    first = (np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)) * STARTS
+    at = (text.bounds[owner] + first)[:, None] + np.arange(BLOCK)
     words = np.append(text.words, len(text.own))
-    return words[np.where(at < text.bounds[owner + 1][:, None], at, len(text.words))], owner
+    rows = words[np.where(at < text.bounds[owner + 1][:, None], at, len(text.words))]
+    return rows, owner, np.minimum(windows[owner] - first, STARTS)
+
+
+def most_toxic(logits: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The highest logit among the first ``count`` windows of each block (a column), and where that window begins."""
+    logits = np.where(np.arange(len(logits))[:, None] < count, logits, -np.inf)
+    return logits.max(axis=0), logits.argmax(axis=0)
 
 
 @dataclass
@@ -127,10 +143,11 @@ class ToxicityModel:
         parts = [np.zeros(0)]
         for texts in text_slices(column):
             text = read_words(texts)
-            at, owner = windows(text)
+            rows, owner, count = blocks(text)
             gates = gate_inputs(self.weights, word_vectors(text, self.evidence))
             firsts = np.searchsorted(owner, np.arange(len(texts)))
-            logits = np.concatenate([forward(self.weights, gates, at[i : i + CHUNK])[0] for i in range(0, len(at), CHUNK)])
+            chunks = [slice(i, i + CHUNK) for i in range(0, len(rows), CHUNK)]
+            logits = np.concatenate([most_toxic(forward(self.weights, gates, rows[c], WINDOW)[0], count[c])[0] for c in chunks])
             parts.append(1 / (1 + np.exp(-(self.scale[0] * np.maximum.reduceat(logits, firsts) + self.scale[1]))))
         return np.concatenate(parts)
 
@@ -144,9 +161,9 @@ def _evidence(texts: list[WordText], labels: np.ndarray) -> Evidence:
 
 
 def _read(weights: Weights, vectors: np.ndarray, words: np.ndarray, keep: bool = False) -> tuple[np.ndarray, tuple | None]:
-    """Logits of windows, with gates only for the words in them."""
+    """Logits of the windows of blocks, with gates only for the words in them."""
     used, place = np.unique(words, return_inverse=True)
-    return forward(weights, gate_inputs(weights, vectors[used]), place.reshape(words.shape), keep)
+    return forward(weights, gate_inputs(weights, vectors[used]), place.reshape(words.shape), WINDOW, keep)
 
 
 def train(column: pa.Array, labels: np.ndarray, rounds: int = 10, seed: int = 3) -> ToxicityModel:
@@ -158,36 +175,41 @@ def train(column: pa.Array, labels: np.ndarray, rounds: int = 10, seed: int = 3)
     rng = np.random.default_rng(seed)
     texts = [read_words(s) for s in text_slices(column, slice_bytes=0)]
     fold = rng.permutation(len(texts)) % FOLDS
-    vectors, rows, owner, shift = [], [], [], 0
+    vectors, rows, owner, count, shift = [], [], [], [], 0
     for k in range(FOLDS):
         others = np.flatnonzero(fold != k)
         evidence = _evidence([texts[i] for i in others], labels[others])
         for i in np.flatnonzero(fold == k):
             vectors.append(word_vectors(texts[i], evidence))
-            at, _ = windows(texts[i])
+            at, _, windows = blocks(texts[i])
             rows.append(at + shift)
             owner.append(np.full(len(at), i))
+            count.append(windows)
             shift += len(vectors[-1])
-    vectors, rows, owner = np.concatenate(vectors), np.concatenate(rows), np.concatenate(owner)
+    vectors, rows, owner, count = (np.concatenate(x) for x in (vectors, rows, owner, count))
     weights = new_weights(vectors.shape[1], HIDDEN, rng)
     adam = Adam(weights, rate=0.01)
-    logits = vectors[rows][..., :2].max(axis=(1, 2))
+    evident = np.lib.stride_tricks.sliding_window_view(vectors[..., :2].max(axis=1)[rows.T], WINDOW, axis=0)
+    logits, start = most_toxic(evident.sum(axis=2), count)
 
-    def highest(count: int) -> np.ndarray:
+    def highest(most: int) -> np.ndarray:
         order = np.lexsort((-logits, owner))
         first = np.searchsorted(owner[order], owner[order])
-        return order[np.arange(len(order)) - first < count]
+        return order[np.arange(len(order)) - first < most]
 
     toxic = labels[owner] == 1
     for _ in range(rounds):
-        top = np.concatenate([i[toxic[i]] if c == 1 else i[~toxic[i]] for c in (1, 3) for i in [highest(c)]])
+        top = np.concatenate([i[toxic[i]] if n == 1 else i[~toxic[i]] for n in (1, 3) for i in [highest(n)]])
         importance = np.where(toxic[top], 0.5 / max(1, toxic[top].sum()), 0.5 / max(1, (~toxic[top]).sum())) * len(top)
         for batch in np.array_split(rng.permutation(len(top)), max(20, len(top) // 256)):
-            words = rows[top[batch]]
+            words, begin = rows[top[batch]], start[top[batch]]
             guess, kept = _read(weights, vectors, words, keep=True)
+            guess = guess[begin, np.arange(len(begin))]
             error = (1 / (1 + np.exp(-guess)) - toxic[top[batch]]) * importance[batch] / len(batch)
-            adam.step(gradients(weights, vectors, words, kept, error.astype(np.float32)))
-        logits = np.concatenate([_read(weights, vectors, rows[i : i + CHUNK])[0] for i in range(0, len(rows), CHUNK)])
+            adam.step(gradients(weights, vectors, words, kept, begin, WINDOW, error.astype(np.float32)))
+        chunks = [slice(i, i + CHUNK) for i in range(0, len(rows), CHUNK)]
+        read = [most_toxic(_read(weights, vectors, rows[c])[0], count[c]) for c in chunks]
+        logits, start = (np.concatenate(x) for x in zip(*read, strict=True))
     best = np.full(len(texts), -np.inf)
     np.maximum.at(best, owner, logits)
     return ToxicityModel(_evidence(texts, labels), weights, _scale(best, labels))
