@@ -22,8 +22,9 @@ from strata.llm.frames import join_small, stored
 from strata.llm.set_signatures import band_edges, shingle_sets, signatures
 from strata.llm.words import mix, text_slices
 
-#: Documents in one block of a cluster.
+#: One block of a cluster has at most so many documents, and about so many shingles unless it is a single document.
 BLOCK_DOCS = 256
+BLOCK_SHINGLES = 1 << 20
 #: Elements that a comparison of two blocks looks at together.
 _STEP = 4_096
 #: No text has more shingles than this.
@@ -133,8 +134,9 @@ def block_pairs(members: DataFrame, least: tuple[int, int]) -> DataFrame:
 
     ``members`` has cluster, key and size. Returned are key, pair and side.
     """
-    by_size = Window.partitionBy("cluster").orderBy("size", "key")
-    placed = members.withColumn("block", F.floor((F.row_number().over(by_size) - 1) / BLOCK_DOCS))
+    weight = F.greatest("size", F.lit(BLOCK_SHINGLES // BLOCK_DOCS))
+    by_size = Window.partitionBy("cluster").orderBy("size", "key").rowsBetween(Window.unboundedPreceding, 0)
+    placed = members.withColumn("block", F.floor((F.sum(weight).over(by_size) - weight) / BLOCK_SHINGLES))
     placed = stored(placed, "blocks")
     blocks = placed.groupBy("cluster", "block").agg(F.min("size").alias("low"), F.max("size").alias("high"))
     other = blocks.select("cluster", F.col("block").alias("later"), F.col("low").alias("later_low"))
