@@ -20,6 +20,40 @@ from strata.llm.frames import join_small, stored
 
 #: Rows that are sorted together inside a shard, on average.
 BLOCK_ROWS = 20_000
+#: numpy draws hypergeometric numbers only from fewer rows than this.
+LARGEST_DRAW = 10**9
+
+
+def hypergeometric(rng: np.random.Generator, good: int, bad: int, taken: int) -> int:
+    """How many of ``taken`` rows are good ones, for any numbers of rows.
+
+    The probabilities follow from their ratios, upwards and downwards from the
+    likeliest number. What lies over 12 standard deviations away is left out:
+    it is less likely than a double can tell from nothing.
+    """
+    low, high = max(0, taken - bad), min(good, taken)
+    likeliest = min(max((taken + 1) * (good + 1) // (good + bad + 2), low), high)
+    share = good / max(1, good + bad)
+    reach = int(12 * (taken * share * (1 - share)) ** 0.5) + 40
+    low, high = max(low, likeliest - reach), min(high, likeliest + reach)
+    k = np.arange(low, high, dtype=np.float64)
+    steps = np.log((good - k) / (k + 1)) + np.log((taken - k) / (bad - taken + k + 1))
+    chances = np.concatenate([[0.0], np.cumsum(steps)])
+    sums = np.cumsum(np.exp(chances - chances.max()))
+    return low + int(np.searchsorted(sums, rng.random() * sums[-1], side="right"))
+
+
+def deal(rng: np.random.Generator, room: np.ndarray, rows: int) -> np.ndarray:
+    """How many of ``rows`` rows each shard gets, if the places left in all shards are equally likely."""
+    left = int(room.sum())
+    if left < LARGEST_DRAW:
+        return rng.multivariate_hypergeometric(room, rows, method="marginals")
+    dealt = np.zeros(len(room), np.int64)
+    for i, places in enumerate(room.tolist()):
+        left -= places
+        dealt[i] = hypergeometric(rng, places, left, rows)
+        rows -= int(dealt[i])
+    return dealt
 
 
 def communication_matrix(partition_rows: np.ndarray, shards: int, seed: int) -> np.ndarray:
@@ -33,7 +67,7 @@ def communication_matrix(partition_rows: np.ndarray, shards: int, seed: int) ->
     room[: total % shards] += 1
     counts = np.zeros((len(partition_rows), shards), np.int64)
     for i, rows in enumerate(partition_rows):
-        counts[i] = rng.multivariate_hypergeometric(room, int(rows), method="marginals")
+        counts[i] = deal(rng, room, int(rows))
         room -= counts[i]
     return counts
 

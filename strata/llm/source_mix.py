@@ -99,13 +99,16 @@ def mix_sources(
     starts = last.select("source", F.col("range").alias("cut_range"))
     plan = targets.join(starts.withColumnRenamed("source", "s1"), F.col("source").eqNullSafe(F.col("s1")), "left")
     plan = plan.join(cuts.withColumnRenamed("source", "s2"), F.col("source").eqNullSafe(F.col("s2")), "left")
-    plan = stored(plan.drop("s1", "s2", "rest"), "mix-cuts")
-
-    taken = join_small(sized.withColumnRenamed("__key", "key"), plan, ["source"])
-    here = (F.shiftrightunsigned("key", 32) * F.ceil(F.col("docs") / RANGE_DOCS) / F.lit(2**32)).cast("long")
-    partly = (here < F.col("cut_range")) | F.coalesce((here == F.col("cut_range")) & (order <= F.col("cut")), F.lit(False))
-    copies = F.when(F.col("size") > 0, F.col("passes") + F.coalesce(partly, F.lit(False)).cast("long")).otherwise(0)
-    return taken.withColumn("copies", copies).drop("key", "docs", "passes", "cut_range", "cut")
+    own = ["docs", "passes", "cut_range", "cut"]
+    plan = stored(plan.select("source", "source_size", "target", *(F.col(c).alias(f"__{c}") for c in own)), "mix-cuts")
+
+    taken = join_small(sized, plan, ["source"])
+    high = F.shiftrightunsigned("__key", 32)
+    here = (high * F.ceil(F.col("__docs") / RANGE_DOCS) / F.lit(2**32)).cast("long")
+    before_cut = F.struct(high.alias("high"), F.col("__key").alias("low")) <= F.col("__cut")
+    partly = (here < F.col("__cut_range")) | F.coalesce((here == F.col("__cut_range")) & before_cut, F.lit(False))
+    copies = F.when(F.col("size") > 0, F.col("__passes") + F.coalesce(partly, F.lit(False)).cast("long")).otherwise(0)
+    return taken.withColumn("copies", copies).drop("__key", *(f"__{c}" for c in own))
 
 
 def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
