@@ -13,15 +13,16 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from strata.llm import language_kernel, toxicity
+from strata.llm import language_kernel, near_duplicates, toxicity
 from strata.llm.checksums import crc32c
 from strata.llm.compression_bands import QualityRules, add_quality, measure, passing_documents
 from strata.llm.frames import shared_folder
+from strata.llm.gated_network import forward, gate_inputs, gradients, new_weights
 from strata.llm.license_scan import add_licenses, scanner
 from strata.llm.license_texts import templates
 from strata.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from strata.llm.sequence_packing import Limits, pack, pack_documents
-from strata.llm.shards import shuffle_into_shards
+from strata.llm.shards import communication_matrix, hypergeometric, shuffle_into_shards
 from strata.llm.source_mix import mix_sources, mixed_documents
 from strata.llm.token_records import read_frames, read_token_records, write_token_records
 from strata.llm.tokens import TextEncoder
@@ -248,3 +249,64 @@ def test_languages_on_held_out_texts():
     made = [" ".join(w + endings[y] for w in prose(rng, 40).split()) for y in labels]
     model = language_kernel.train(pa.array(made[:120]), labels[:120])
     assert model.predict(pa.array(made[120:] + ODD))[0][:80] == labels[120:]
+
+
+def test_every_window_is_read_once_and_alike():
+    rng = np.random.default_rng(8)
+    texts = [prose(rng, n) for n in (0, 3, 12, 13, 48, 49, 85, 300)]
+    read = toxicity.read_words(next(toxicity.text_slices(pa.array(texts))))
+    rows, owner, count = toxicity.blocks(read)
+    seen = [(o, tuple(row[i : i + toxicity.WINDOW])) for row, o, n in zip(rows, owner, count, strict=True) for i in range(n)]
+    expected = []
+    for i in range(len(texts)):
+        words = read.words[read.bounds[i] : read.bounds[i + 1]].tolist()
+        words += [len(read.own)] * (toxicity.WINDOW - len(words))
+        expected += [(i, tuple(words[k : k + toxicity.WINDOW])) for k in range(len(words) - toxicity.WINDOW + 1)]
+    assert seen == expected
+
+
+def test_gradients_follow_the_logits():
+    rng = np.random.default_rng(9)
+    weights = {k: v.astype(float) for k, v in new_weights(4, 3, rng).items()}
+    vectors, words, start = rng.normal(size=(20, 4)), rng.integers(0, 20, (5, 9)), np.array([0, 1, 2, 5, 3])
+
+    def total():
+        logits, kept = forward(weights, gate_inputs(weights, vectors), words, 4, keep=True)
+        return logits[start, np.arange(5)].sum(), kept
+
+    slopes = gradients(weights, vectors, words, total()[1], start, 4, np.ones(5))
+    for name, values in weights.items():
+        at = tuple(rng.integers(0, n) for n in values.shape)
+        before = values[at]
+        values[at] = before + 0.05
+        up = total()[0]
+        values[at] = before - 0.05
+        down = total()[0]
+        values[at] = before
+        assert slopes[name][at] == pytest.approx((up - down) / 0.1, rel=0.05, abs=0.01), name
+
+
+def test_shards_are_dealt_exactly_from_billions_of_rows():
+    rows = np.array([1_500_000_000, 400_000_000, 100_000_001])
+    counts = communication_matrix(rows, 8, seed=1)
+    assert counts.sum(axis=1).tolist() == rows.tolist()
+    assert counts.sum(axis=0).max() - counts.sum(axis=0).min() == 1
+    rng = np.random.default_rng(2)
+    drawn = np.array([hypergeometric(rng, 30, 50, 20) for _ in range(4000)])
+    assert drawn.mean() == pytest.approx(7.5, abs=0.15) and drawn.var() == pytest.approx(20 * 0.375 * 0.625 * 60 / 79, rel=0.1)
+    assert [hypergeometric(rng, *x) for x in ((0, 5, 3), (5, 0, 3), (4, 4, 8), (4, 4, 0))] == [0, 3, 4, 0]
+
+
+def test_mix_keeps_columns_named_like_its_own(docs):
+    names = ["key", "docs", "passes", "cut_range", "cut", "rest", "range"]
+    clashing = docs.select("doc_id", "text", "source", *(F.lit(i).alias(n) for i, n in enumerate(names)))
+    plain = {(r.doc_id, r.copies) for r in mix_sources(docs).collect()}
+    rows = mix_sources(clashing).collect()
+    assert {(r.doc_id, r.copies) for r in rows} == plain
+    assert all([r[n] for n in names] == list(range(len(names))) for r in rows)
+
+
+def test_blocks_of_large_documents_hold_fewer(docs, monkeypatch):
+    expected = {(r.doc_id, r.component_id) for r in near_duplicate_groups(docs, 4, (85, 100)).collect()}
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 512)
+    assert {(r.doc_id, r.component_id) for r in near_duplicate_groups(docs, 4, (85, 100)).collect()} == expected
