@@ -2,9 +2,8 @@
 
 All warehouse joins are left outer equi-joins: NULL keys never match and a
 key that matches several right-side rows yields one row per match.  A side
-is broadcast only after a bounded count proves it small; otherwise the join
-shuffles, with hot keys of the large side split off and joined through a
-broadcast of their (few) matching rows.
+is broadcast only after a count proves it small; otherwise both sides are
+shuffled, and adaptive execution splits partitions that a hot key fills.
 """
 
 from __future__ import annotations
@@ -20,89 +19,31 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def left_lookup(left: DataFrame, right: DataFrame, left_key: Column, right_key: Column,
-                right_cols: Sequence[str], max_broadcast_rows: int) -> DataFrame:
-    """Left join ``right_cols`` of ``right`` onto ``left`` by key expressions."""
-    lk, rk = "__lk", "__rk"
-    r = right.select(right_key.alias(rk), *right_cols)
-    r = broadcast_if_small(r, max_broadcast_rows)
-    joined = left.withColumn(lk, left_key).join(r, F.col(lk) == F.col(rk), "left")
-    return joined.drop(lk, rk)
-
-
-def find_hot_keys(df: DataFrame, key: Column, share: float, sample_rows: int = 1_000_000,
-                  seed: int = 7) -> list:
-    """Keys holding more than ``share`` of the rows, estimated from a bounded
-    sample.  At most ``1 / share`` keys can qualify, so the result is small."""
-    total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, sample_rows / total)
-    sampled = df.select(key.alias("k")).sample(fraction=fraction, seed=seed).where(F.col("k").isNotNull())
-    n = max(1, int(total * fraction))
-    rows = (sampled.groupBy("k").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > F.lit(share * n)).orderBy(F.desc("n"))
-            .limit(int(1 / share) + 1).collect())
-    return [r["k"] for r in rows]
-
+                right_cols: Sequence[str], max_broadcast_rows: int, right_rows: int | None = None,
+                also: Column | None = None, also_reads: Sequence[str] = ()) -> DataFrame:
+    """Left join ``right_cols`` of ``right`` onto ``left`` by key expressions.
 
-def skew_safe_left_join(fact: DataFrame, dim: DataFrame, fact_key: Column, dim_key: Column,
-                        dim_cols: Sequence[str], max_broadcast_rows: int,
-                        hot_share: float = 0.01, dim_rows: int | None = None,
-                        extra_condition: Column | None = None, dim_extra: Sequence[str] = ()) -> DataFrame:
-    """Left join dimension columns onto a large fact table.
-
-    * A dimension proven to have at most ``max_broadcast_rows`` rows is
-      broadcast: no shuffle of the fact at all.
-    * Otherwise fact rows with a NULL key skip the join (they cannot match and
-      would all hash to one reducer), rows whose key is hot in a sample join a
-      broadcast of the hot keys' dimension rows, and the rest shuffle-join.
-
-    ``dim_rows``, when the caller already counted the dimension, replaces the
-    bounded count.  ``extra_condition`` adds a non-equi condition (a range on
-    ``dim_extra`` columns, say) to the equi-join on the keys.
+    ``right_rows``, when the caller already counted ``right``, replaces the
+    bounded count.  ``also`` adds a non-equi condition (a range of dates, say)
+    on columns of ``right`` that ``also_reads`` names.
     """
-    fk, dk = "__fk", "__dk"
-    d = dim.select(dim_key.alias(dk), *dim_cols, *[c for c in dim_extra if c not in dim_cols])
-    f = fact.withColumn(fk, fact_key)
-    out_cols = [c for c in f.columns if c != fk] + list(dim_cols)
-    def cond(extra_ok: bool = True) -> Column:
-        c = F.col(fk) == F.col(dk)
-        return c & extra_condition if (extra_condition is not None and extra_ok) else c
-
-    small = dim_rows <= max_broadcast_rows if dim_rows is not None else has_at_most(d, max_broadcast_rows)
-    if small:
-        return f.join(F.broadcast(d), cond(), "left").select(*out_cols)
-
-    dim_types = {c: d.schema[c].dataType for c in dim_cols}
-    nulls = f.where(F.col(fk).isNull()).select(
-        *[c for c in f.columns if c != fk], *[F.lit(None).cast(t).alias(c) for c, t in dim_types.items()])
-    keyed = f.where(F.col(fk).isNotNull())
-    hot = find_hot_keys(keyed, F.col(fk), hot_share)
-    if hot:
-        hot_lit = [F.lit(k) for k in hot]
-        d_hot = d.where(F.col(dk).isin(*hot_lit))
-        if has_at_most(d_hot, max_broadcast_rows):
-            hot_part = (keyed.where(F.col(fk).isin(*hot_lit))
-                        .join(F.broadcast(d_hot), cond(), "left").select(*out_cols))
-            cold_part = (keyed.where(~F.col(fk).isin(*hot_lit))
-                         .join(d.where(~F.col(dk).isin(*hot_lit)), cond(), "left")
-                         .select(*out_cols))
-            return nulls.unionByName(hot_part).unionByName(cold_part)
-    rest = keyed.join(d, cond(), "left").select(*out_cols)
-    return nulls.unionByName(rest)
+    lk, rk = "__lk", "__rk"
+    extra = [c for c in also_reads if c not in right_cols]
+    r = right.select(right_key.alias(rk), *right_cols, *extra)
+    small = has_at_most(r, max_broadcast_rows) if right_rows is None else right_rows <= max_broadcast_rows
+    match = F.col(lk) == F.col(rk)
+    joined = left.withColumn(lk, left_key).join(
+        F.broadcast(r) if small else r, match if also is None else match & also, "left")
+    return joined.drop(lk, rk, *extra)
 
 
 def enrich(master: DataFrame, master_key: Column, sources: Sequence[tuple[DataFrame, Column, Sequence[str]]],
-           max_broadcast_rows: int, hot_share: float = 0.01) -> DataFrame:
+           max_broadcast_rows: int) -> DataFrame:
     """Add columns from several sources to a master table, each by a left
     join on a key expression: every matching source row yields a row, an
     unmatched master row keeps one row with NULL source columns."""
     out = master
     for df, key, cols in sources:
-        out = skew_safe_left_join(out, df, master_key, key, cols, max_broadcast_rows, hot_share)
+        out = left_lookup(out, df, master_key, key, cols, max_broadcast_rows)
     return out

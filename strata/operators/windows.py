@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -55,63 +54,26 @@ def _materialise(df: DataFrame) -> DataFrame:
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def number_rows(df: DataFrame, order_cols: Sequence[str], name: str,
-                rows_per_bucket: int = 2_000_000, sample_per_bucket: int = 64,
-                seed: int = 17) -> tuple[DataFrame, int]:
+def number_rows(df: DataFrame, order_cols: Sequence[str], name: str) -> tuple[DataFrame, int]:
     """Number rows 1..N without gaps in ascending order of ``order_cols``
     (NULLs first), equal to ``row_number() OVER (ORDER BY ...)``.
 
-    A global window would move every row to one partition.  Instead the sort
-    key is cut into ranges with boundaries taken from a bounded sample (struct
-    comparison is lexicographic with NULLs lowest), each range is numbered
-    with its own window, and a range's offset is the number of rows in the
-    ranges before it.  Bucket membership depends only on a row's values, so a
-    recomputed task lands every row in the same bucket again.  Rows that tie
-    on every ordering column share a bucket and get consecutive keys.
-    Returns the numbered rows and their count.
+    A global window would move every row to one partition.  Instead the rows
+    are sorted by range once and kept with their partition and place in it; a
+    row's number is its place plus the rows of the partitions before.  Only
+    one count per partition reaches the driver.  Rows that tie on every
+    ordering column get consecutive keys.  Returns the numbered rows and their
+    count.
     """
-    base = _materialise(df)
-    total = base.count()
-    key = F.struct(*[F.col(c) for c in order_cols])
-    n_buckets = max(1, math.ceil(total / max(1, rows_per_bucket)))
-    boundaries: list = []
-    if n_buckets > 1:
-        want = n_buckets * sample_per_bucket
-        fraction = min(1.0, want / total)
-        sample = (base.select(key.alias("k")).sample(fraction=fraction, seed=seed)
-                  .orderBy("k").collect())
-        keys = [r["k"] for r in sample]
-        step = len(keys) / n_buckets
-        picked = [keys[int(i * step)] for i in range(1, n_buckets) if int(i * step) < len(keys)]
-        # Boundaries must be strictly increasing to give non-empty ranges.
-        for b in picked:
-            if not boundaries or tuple(b) != tuple(boundaries[-1]):
-                boundaries.append(b)
-    bucket_col = "__key_bucket"
-    bucket = F.lit(0)
-    def literal(value, dtype):
-        # Wall-clock timestamps go through their text form, so the session
-        # and process time zones cannot shift a boundary.
-        if isinstance(value, dt.datetime):
-            value = value.isoformat(sep=" ")
-        return F.lit(value).cast(dtype)
-
-    for b in boundaries:
-        lit_struct = F.struct(*[literal(v, base.schema[c].dataType).alias(c)
-                                for c, v in zip(order_cols, tuple(b))])
-        bucket = bucket + F.when(key >= lit_struct, 1).otherwise(0)
-    with_bucket = base.withColumn(bucket_col, bucket.cast("int"))
-    if boundaries:
-        counts = {r[bucket_col]: r["n"] for r in
-                  with_bucket.groupBy(bucket_col).agg(F.count(F.lit(1)).alias("n")).collect()}
-    else:
-        counts = {0: total}
-    offsets, running = {}, 0
-    for b in range(len(boundaries) + 1):
-        offsets[b] = running
-        running += counts.get(b, 0)
-    offset_map = F.create_map(*[x for b, o in offsets.items() for x in (F.lit(b), F.lit(o))])
-    w = Window.partitionBy(bucket_col).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
-    numbered = with_bucket.withColumn(
-        name, (F.row_number().over(w) + F.element_at(offset_map, F.col(bucket_col))).cast("bigint"))
-    return numbered.drop(bucket_col), total
+    place, part = "__place", "__part"
+    in_order = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    # The id holds the partition in its upper 31 bits and the row's place in the lower 33.
+    base = _materialise(in_order.withColumn(place, F.monotonically_increasing_id()))
+    parts = base.withColumn(part, F.shiftright(place, 33))
+    counts = sorted(parts.groupBy(part).count().collect())
+    before = [0, *accumulate(n for _, n in counts)]
+    starts = df.sparkSession.createDataFrame(
+        [(p, start) for (p, _), start in zip(counts, before)], f"{part} long, __before long")
+    number = F.col("__before") + F.col(place).bitwiseAND(F.lit(2**33 - 1)) + 1
+    numbered = parts.join(F.broadcast(starts), part).withColumn(name, number)
+    return numbered.drop(place, part, "__before"), before[-1]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.text import text_key
 from strata.operators.cleanse import current_rows, prefer_source
-from strata.operators.joins import enrich, left_lookup, skew_safe_left_join
+from strata.operators.joins import enrich, left_lookup
 from strata.operators.windows import number_rows
 from strata.settings import RunSettings
 
@@ -52,7 +52,7 @@ def customer_rows(crm: DataFrame, erp: DataFrame, loc: DataFrame, settings: RunS
     enriched = enrich(crm, text_key("cst_key"), [
         (erp.select(F.col("cid").alias("erp_cid"), "bdate", "gen"), text_key("erp_cid"), ["bdate", "gen"]),
         (loc.select(F.col("cid").alias("loc_cid"), "cntry"), text_key("loc_cid"), ["cntry"]),
-    ], settings.broadcast_max_rows, settings.hot_key_share)
+    ], settings.broadcast_max_rows)
     return enriched.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
@@ -69,7 +69,7 @@ def customer_rows(crm: DataFrame, erp: DataFrame, loc: DataFrame, settings: RunS
 def dim_customers(crm: DataFrame, erp: DataFrame, loc: DataFrame, settings: RunSettings) -> "Dimension":
     """The rows of ``customer_rows``, numbered from 1."""
     rows = customer_rows(crm, erp, loc, settings)
-    keyed, n = number_rows(rows, CUSTOMER_KEY_ORDER, "customer_key", settings.key_bucket_rows)
+    keyed, n = number_rows(rows, CUSTOMER_KEY_ORDER, "customer_key")
     return Dimension(keyed.select(*DIM_CUSTOMERS_COLUMNS), n)
 
 
@@ -93,7 +93,7 @@ def dim_products(prd: DataFrame, cat: DataFrame, settings: RunSettings) -> "Dime
         F.col("prd_line").alias("product_line"),
         F.col("prd_start_dt").alias("start_date"),
     )
-    keyed, n = number_rows(rows, PRODUCT_KEY_ORDER, "product_key", settings.key_bucket_rows)
+    keyed, n = number_rows(rows, PRODUCT_KEY_ORDER, "product_key")
     return Dimension(keyed.select(*DIM_PRODUCTS_COLUMNS), n)
 
 
@@ -101,12 +101,12 @@ def fact_sales(sales: DataFrame, products: "Dimension", customers: "Dimension",
                settings: RunSettings) -> DataFrame:
     """Sales lines with surrogate keys; every sale gets the current product
     version.  Unmatched or NULL business keys give a NULL surrogate key."""
-    with_product = skew_safe_left_join(
+    with_product = left_lookup(
         sales, products.df, text_key("sls_prd_key"), text_key("product_number"), ["product_key"],
-        settings.broadcast_max_rows, settings.hot_key_share, products.rows)
-    with_customer = skew_safe_left_join(
+        settings.broadcast_max_rows, products.rows)
+    with_customer = left_lookup(
         with_product, customers.df, F.col("sls_cust_id"), F.col("customer_id"), ["customer_key"],
-        settings.broadcast_max_rows, settings.hot_key_share, customers.rows)
+        settings.broadcast_max_rows, customers.rows)
     return with_customer.select(
         F.col("sls_ord_num").alias("order_number"),
         "product_key",
@@ -134,15 +134,13 @@ class Star:
         surrogate keys (NULL attributes for a NULL key)."""
         fact = self.fact_sales
         if product_cols:
-            fact = skew_safe_left_join(fact, self.dim_products.df.select("product_key", *product_cols),
-                                       F.col("product_key"), F.col("product_key"), product_cols,
-                                       settings.broadcast_max_rows, settings.hot_key_share,
-                                       self.dim_products.rows)
+            fact = left_lookup(fact, self.dim_products.df.select("product_key", *product_cols),
+                               F.col("product_key"), F.col("product_key"), product_cols,
+                               settings.broadcast_max_rows, self.dim_products.rows)
         if customer_cols:
-            fact = skew_safe_left_join(fact, self.dim_customers.df.select("customer_key", *customer_cols),
-                                       F.col("customer_key"), F.col("customer_key"), customer_cols,
-                                       settings.broadcast_max_rows, settings.hot_key_share,
-                                       self.dim_customers.rows)
+            fact = left_lookup(fact, self.dim_customers.df.select("customer_key", *customer_cols),
+                               F.col("customer_key"), F.col("customer_key"), customer_cols,
+                               settings.broadcast_max_rows, self.dim_customers.rows)
         return fact
 
     @classmethod

@@ -53,7 +53,7 @@ def keep_keys(stored: DataFrame, rows: DataFrame, highest: int, settings: RunSet
     known = _placed(stored).select("customer_id", "place", "customer_key")
     paired = _placed(rows).join(known, ["customer_id", "place"], "left").drop("place")
     new = paired.where("customer_key IS NULL").drop("customer_key")
-    numbered, n_new = number_rows(new, gold.CUSTOMER_KEY_ORDER, "customer_key", settings.key_bucket_rows)
+    numbered, n_new = number_rows(new, gold.CUSTOMER_KEY_ORDER, "customer_key")
     numbered = numbered.withColumn("customer_key", F.col("customer_key") + F.lit(highest))
     old = paired.where("customer_key IS NOT NULL")
     return gold.Dimension(old.unionByName(numbered).select(*gold.DIM_CUSTOMERS_COLUMNS), n_new)

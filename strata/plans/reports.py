@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import month_start, whole_years_between
 from strata.functions.text import text_key
-from strata.operators.joins import skew_safe_left_join
+from strata.operators.joins import left_lookup
 from strata.plans.gold import Star
 from strata.plans.silver import product_version_keys, product_version_order
 from strata.operators.windows import previous_value
@@ -52,10 +52,9 @@ def customer_sales_report(star: Star, settings: RunSettings) -> DataFrame:
         _sum("quantity", "total_quantity"), _distinct("product_key", "product_count"),
         F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")))
     first, last = F.col("first_order_date"), F.col("last_order_date")
-    with_dim = skew_safe_left_join(
+    with_dim = left_lookup(
         per_customer, star.dim_customers.df, F.col("customer_key"), F.col("customer_key"),
-        ["customer_id", "customer_number", "country"], settings.broadcast_max_rows,
-        settings.hot_key_share, star.dim_customers.rows)
+        ["customer_id", "customer_number", "country"], settings.broadcast_max_rows, star.dim_customers.rows)
     return with_dim.select(
         "customer_key", "customer_id", "customer_number", "country", "order_count", "total_sales",
         "total_quantity", "product_count", "first_order_date", "last_order_date",
@@ -69,10 +68,9 @@ def product_sales_report(star: Star, settings: RunSettings) -> DataFrame:
         _distinct("order_number", "order_count"), _distinct("customer_key", "customer_count"),
         _sum("sales_amount", "total_sales"), _sum("quantity", "total_quantity"),
         F.min("order_date").alias("first_sale_date"), F.max("order_date").alias("last_sale_date")))
-    with_dim = skew_safe_left_join(
+    with_dim = left_lookup(
         per_product, star.dim_products.df, F.col("product_key"), F.col("product_key"),
-        ["product_number", "product_name", "category"], settings.broadcast_max_rows,
-        settings.hot_key_share, star.dim_products.rows)
+        ["product_number", "product_name", "category"], settings.broadcast_max_rows, star.dim_products.rows)
     return with_dim.select(
         "product_key", "product_number", "product_name", "category", "order_count", "customer_count",
         "total_sales", "total_quantity",
@@ -87,10 +85,9 @@ def top_products_per_category(star: Star, settings: RunSettings, top: int = 5) -
     Spark keep only the top rows per category on each side of the shuffle."""
     per_product = (star.fact_sales.where(F.col("product_key").isNotNull()).groupBy("product_key")
                    .agg(_sum("sales_amount", "total_sales")).where(F.col("total_sales").isNotNull()))
-    with_dim = skew_safe_left_join(
+    with_dim = left_lookup(
         per_product, star.dim_products.df, F.col("product_key"), F.col("product_key"),
-        ["product_number", "product_name", "category"], settings.broadcast_max_rows,
-        settings.hot_key_share, star.dim_products.rows)
+        ["product_number", "product_name", "category"], settings.broadcast_max_rows, star.dim_products.rows)
     w = Window.partitionBy("category").orderBy(F.col("total_sales").desc())
     ranked = with_dim.withColumn("sales_rank", F.rank().over(w).cast("int"))
     return ranked.where(F.col("sales_rank") <= top).select(
@@ -259,11 +256,10 @@ def sales_with_product_version_as_of(sales: DataFrame, products: DataFrame, sett
                                F.col("prd_start_dt").alias("v_start"), F.col("prd_end_dt").alias("v_end"))
     in_range = (F.col("v_start") <= F.col("sls_order_dt")) & (
         F.col("v_end").isNull() | (F.col("sls_order_dt") <= F.col("v_end")))
-    joined = skew_safe_left_join(
+    joined = left_lookup(
         sales.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales"),
         versions, text_key("sls_prd_key"), text_key("v_key"), ["product_id", "cat_id", "unit_cost"],
-        settings.broadcast_max_rows, settings.hot_key_share,
-        extra_condition=in_range, dim_extra=["v_start", "v_end"])
+        settings.broadcast_max_rows, also=in_range, also_reads=["v_start", "v_end"])
     return joined.select(
         F.col("sls_ord_num").alias("order_number"), "sls_prd_key", F.col("sls_order_dt").alias("order_date"),
         F.col("sls_quantity").alias("quantity"), F.col("sls_sales").alias("sales_amount"),

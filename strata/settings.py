@@ -18,7 +18,6 @@ DEFAULT_AS_OF = dt.date(2026, 1, 1)
 CONF_AS_OF = "strata.asOf"
 CONF_LOAD_TS = "strata.loadTs"
 CONF_BROADCAST_ROWS = "strata.broadcastMaxRows"
-CONF_KEY_BUCKET_ROWS = "strata.keyBucketRows"
 
 
 @dataclass(frozen=True)
@@ -30,17 +29,11 @@ class RunSettings:
         so reruns reproduce the same tables).
     broadcast_max_rows: a join side is broadcast only when a count proves it
         has at most this many rows.
-    key_bucket_rows: target rows per range bucket when numbering dimension
-        rows 1..N without moving them to one partition.
-    hot_key_share: a join key holding more than this share of sampled fact
-        rows is joined through a broadcast of its few dimension rows.
     """
 
     as_of: dt.date = DEFAULT_AS_OF
     load_ts: dt.datetime | None = None
     broadcast_max_rows: int = 2_000_000
-    key_bucket_rows: int = 2_000_000
-    hot_key_share: float = 0.01
 
     @property
     def load_time(self) -> dt.datetime:
@@ -64,7 +57,4 @@ class RunSettings:
         rows = conf.get(CONF_BROADCAST_ROWS, None)
         if rows:
             kwargs["broadcast_max_rows"] = int(rows)
-        bucket = conf.get(CONF_KEY_BUCKET_ROWS, None)
-        if bucket:
-            kwargs["key_bucket_rows"] = int(bucket)
         return cls(**kwargs)

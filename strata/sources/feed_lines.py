@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.joins import skew_safe_left_join
+from strata.operators.joins import left_lookup
 from strata.sources.feeds import CRM_SALES_DETAILS
 
 MAX_BAD_LINES = 10
@@ -86,8 +86,8 @@ def with_delivery_refusal(classified: DataFrame, summary: DataFrame, max_broadca
     """Attach each line's delivery ``refused`` flag.  Deliveries are far
     fewer than lines; the per-delivery table is broadcast when a count proves
     it small, and otherwise joined with hot deliveries split off."""
-    return skew_safe_left_join(classified, summary.select("batch_id", "refused"), F.col("batch_id"),
-                               F.col("batch_id"), ["refused"], max_broadcast_rows)
+    return left_lookup(classified, summary.select("batch_id", "refused"), F.col("batch_id"),
+                       F.col("batch_id"), ["refused"], max_broadcast_rows)
 
 
 def bind_sales_fields(classified: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from strata.functions.codes import CRM_GENDER, ERP_GENDER, decode, normalize_cou
 from strata.functions.dates import calendar_year_age, int_to_date, whole_years_between
 from strata.functions.money import derived_price, repaired_amount
 from strata.operators.cleanse import prefer_source, split_key, strip_prefix
-from strata.operators.joins import skew_safe_left_join
+from strata.operators.joins import left_lookup
 from strata.operators.windows import number_rows
 from strata.plans import silver
 from strata.settings import RunSettings
@@ -89,23 +89,29 @@ def test_newest_customer_version_and_version_end_dates(spark):
     assert got[4].prd_end_dt == dt.date(2019, 12, 31) and got[5].prd_end_dt is None
 
 
-@pytest.mark.parametrize("rows_per_bucket", [1_000_000, 7])
-def test_gap_free_keys_equal_global_row_number(spark, rows_per_bucket):
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_gap_free_keys_equal_global_row_number(spark, coalesce):
+    """Sorted rows lie in one partition or in many, depending on whether small ones are merged."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesce)
     data = [(i % 5 if i % 7 else None, f"k{i % 11}", i) for i in range(120)] + [(1, "k1", 3)] * 4
     df = spark.createDataFrame(data, "a int, b string, c int").repartition(6)
-    numbered, n = number_rows(df, ["a", "b", "c"], "key", rows_per_bucket=rows_per_bucket, sample_per_bucket=4)
+    numbered, n = number_rows(df, ["a", "b", "c"], "key")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    empty, none = number_rows(df.limit(0), ["a"], "key")
+    assert none == 0 and empty.count() == 0
     assert n == len(data)
     w = Window.orderBy(*[F.col(c).asc_nulls_first() for c in ["a", "b", "c"]])
     expected = df.withColumn("key", F.row_number().over(w).cast("bigint"))
     assert rows_of_spark(numbered.select("key", "a", "b", "c")) == rows_of_spark(expected.select("key", "a", "b", "c"))
 
 
-def test_hot_key_split_join_equals_plain_join(spark):
+@pytest.mark.parametrize("limit", [3, 100])
+def test_lookup_equals_plain_join(spark, limit):
     fact = spark.createDataFrame([(("HOT" if i % 3 else f"K{i % 17}") if i % 10 else None, i) for i in range(600)],
                                  "k string, v int")
     dim = spark.createDataFrame([("HOT", 1), ("HOT", 2)] + [(f"K{i}", 100 + i) for i in range(12)] + [(None, 9)],
                                 "dk string, attr int")
-    got = skew_safe_left_join(fact, dim, F.col("k"), F.col("dk"), ["attr"], max_broadcast_rows=3, hot_share=0.05)
+    got = left_lookup(fact, dim, F.col("k"), F.col("dk"), ["attr"], max_broadcast_rows=limit)
     plain = fact.join(dim, fact.k == dim.dk, "left").select("k", "v", "attr")
     assert rows_of_spark(got) == rows_of_spark(plain)
 
