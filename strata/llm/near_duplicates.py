@@ -1,7 +1,8 @@
 """Near-duplicate documents: an exact similarity join of their word shingle sets.
 
-Sets that are similar enough share a signature (``set_signatures``), so only
-documents with a common signature are compared. Documents that are linked by
+Sets that are similar enough share a signature that few others have
+(``set_signatures``), so only documents with such a signature in common are
+compared. Documents that are linked by
 signatures, directly or through others, form a cluster. A cluster is compared
 in blocks of bounded size, ordered by set size, and blocks whose sizes rule out
 similarity never meet. A comparison returns what is connected, not pairs.
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from strata.llm.components import connected_components
 from strata.llm.frames import join_small, stored
-from strata.llm.set_signatures import band_edges, shingle_sets, signatures
+from strata.llm.set_signatures import band_edges, shingle_sets, signatures, telling_signatures
 from strata.llm.words import mix, text_slices
 
 #: One block of a cluster has at most so many documents, and about so many shingles unless it is a single document.
@@ -167,8 +168,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, least: tuple[int, int
 
     found = docs.select("doc_id", profile.asNondeterministic()("text").alias("set"))
     profiles = stored(found.select("doc_id", "set.*"), "set-profiles")
-    leader = F.first("key").over(Window.partitionBy("signature").orderBy("key"))
-    shared = signature_rows(docs, words, least).withColumn("leader", leader).where("leader != key")
+    telling = telling_signatures(signature_rows(docs, words, least), band_edges(_LARGEST, least), least)
+    shared = telling.withColumn("leader", F.min("key").over(Window.partitionBy("signature"))).where("leader != key")
     clusters = connected_components(shared.select("key", "leader"))
 
     sets = profiles.where("n_shingles > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("size"))

@@ -5,10 +5,11 @@ at most ``limit`` if neither is larger than their size band allows. Cut the
 domain of the elements into more than ``limit`` partitions: then some
 partitions hold exactly the same elements in both sets. Small bands sign every
 pair of ``limit + 2`` partitions, of which one pair must agree. For larger
-bands some partitions are spare: ``spare + 1`` of them agree at least, and in
-any order that depends on the contents alone the last of those comes after
-``spare`` others in both sets. So each set leaves out its ``spare`` smallest
-partitions, which tell least, and signs the rest.
+bands some partitions are spare: ``spare + 1`` of them agree at least. Order
+the signatures by how many sets have them: then the rarest that two similar
+sets share comes after ``spare`` more common ones in both. So each set can
+leave out its ``spare`` most common signatures (``telling_signatures``). What is
+left seldom links sets that merely quote the same passages.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from functools import lru_cache
 from itertools import combinations
 
 import numpy as np
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from strata.llm.words import TextSlice, mix, ngram_hashes
 
@@ -25,6 +28,8 @@ from strata.llm.words import TextSlice, mix, ngram_hashes
 LEAST = (85, 100)
 #: Bands whose sets differ in at most so many elements sign pairs of partitions.
 PAIRED = 8
+#: Bits of a signature. The lowest ones hold its band, and the unused ones of a 64-bit number compress well.
+SIGNATURE_BITS = 48
 
 
 def band_edges(largest: int, least: tuple[int, int] = LEAST) -> list[int]:
@@ -54,20 +59,18 @@ def scheme(largest: int, least: tuple[int, int] = LEAST) -> Scheme:
     return Scheme(limit, limit + 1 + limit // 3, limit // 3, ())
 
 
-def sign(elements: np.ndarray, band: int, plan: Scheme) -> np.ndarray:
-    """The signatures of one set, given as sorted, evenly spread 64-bit hashes."""
+def sign(elements: np.ndarray, plan: Scheme) -> np.ndarray:
+    """A 64-bit hash for each signature of one set, given as sorted, evenly spread 64-bit hashes."""
     edges = np.arange(1, plan.partitions, dtype=np.float64) * (2.0**64 / plan.partitions)
     cuts = np.searchsorted(elements, edges.astype(np.uint64))
     cuts = np.concatenate([[0], cuts, [len(elements)]])
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(elements))])
-    sizes = np.diff(cuts)
     contents = sums[cuts[1:]] - sums[cuts[:-1]]
-    salt = np.uint64(band * 1_000_003 + 1)
     named = mix(contents + (np.arange(plan.partitions, dtype=np.uint64) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15))
     if plan.pairs:
         a, b = np.array(plan.pairs).T
-        return mix(named[a] * np.uint64(3) + named[b] + salt)
-    return mix(named[np.lexsort((named, sizes))[plan.spare :]] + salt)
+        return mix(named[a] * np.uint64(3) + named[b])
+    return named
 
 
 def signatures(elements: np.ndarray, edges: list[int], least: tuple[int, int] = LEAST) -> np.ndarray:
@@ -76,14 +79,33 @@ def signatures(elements: np.ndarray, edges: list[int], least: tuple[int, int] =
     Sets that can only be similar by being equal have none.
     """
     band = int(np.searchsorted(edges, len(elements)))
+    tag = len(edges).bit_length()
     found = [np.zeros(0, np.uint64)]
     for low in (band - 1, band):
         plan = scheme(edges[low + 1], least)
         if low > 0 and plan.limit:
-            found.append(sign(elements, low, plan))
+            hashes = sign(elements, plan) >> np.uint64(64 - SIGNATURE_BITS + tag)
+            found.append((hashes << np.uint64(tag)) | np.uint64(low))
     return np.concatenate(found)
 
 
+def telling_signatures(signed: DataFrame, edges: list[int], least: tuple[int, int] = LEAST) -> DataFrame:
+    """The rows (signature, key) that are needed to link all similar sets.
+
+    ``signed`` has all signatures of each set, which ``key`` names. Dropped are
+    those of one set alone, and each set's most common ones in each band, as
+    many as the band has spare partitions.
+    """
+    spare = F.array(*(F.lit(scheme(e, least).spare) for e in edges[1:]))
+    owners = Window.partitionBy("signature")
+    shared = signed.select("signature", "key", F.count("*").over(owners).alias("uses"),
+                           (F.min("key").over(owners) != F.max("key").over(owners)).alias("shared")).where("shared")
+    band = F.col("signature").bitwiseAND(F.lit((1 << len(edges).bit_length()) - 1)).cast("int")
+    common_first = Window.partitionBy("key", "band").orderBy(F.desc("uses"), "signature")
+    ranked = shared.select("signature", "key", "uses", band.alias("band")).withColumn("place", F.dense_rank().over(common_first))
+    return ranked.where(F.col("place") > F.get(spare, F.col("band"))).select("signature", "key")
+
+
 def shingle_sets(texts: TextSlice, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct word shingles of each text: sorted hashes text by text, and where each text's begin.
 

@@ -22,6 +22,7 @@ from strata.llm.license_scan import add_licenses, scanner
 from strata.llm.license_texts import templates
 from strata.llm.near_duplicates import near_duplicate_groups, one_of_each_group
 from strata.llm.sequence_packing import Limits, pack, pack_documents
+from strata.llm.set_signatures import band_edges, signatures, telling_signatures
 from strata.llm.shards import communication_matrix, hypergeometric, shuffle_into_shards
 from strata.llm.source_mix import mix_sources, mixed_documents
 from strata.llm.token_records import read_frames, read_token_records, write_token_records
@@ -37,6 +38,13 @@ def prose(rng, words):
     return " ".join("".join(rng.choice(SYLLABLES, rng.integers(1, 5))) for _ in range(words))
 
 
+def signed(spark, sets, least):
+    """All signatures of sets, which are named by their place."""
+    edges = band_edges(1 << 20, least)
+    rows = [(s, key) for key, found in enumerate(sets) for s in signatures(found, edges, least).astype(np.int64).tolist()]
+    return spark.createDataFrame(rows, "signature long, key long"), edges
+
+
 @pytest.fixture(scope="module")
 def texts():
     rng = np.random.default_rng(4)
@@ -156,6 +164,29 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert kept.where(F.length(F.trim("text")) > 10).count() < len(texts) - 5
 
 
+def test_quoted_passages_do_not_link_documents(spark):
+    rng = np.random.default_rng(8)
+
+    def elements(n):
+        return rng.integers(0, 1 << 64, n, dtype=np.uint64)
+
+    quoted = elements(100)
+    quoting = [np.unique(np.concatenate([quoted, elements(300)])) for _ in range(12)]
+    assert not telling_signatures(*signed(spark, quoting, (80, 100)), (80, 100)).count()
+
+
+def test_similar_sets_keep_a_common_signature_among_common_ones(spark):
+    rng = np.random.default_rng(9)
+    sets = []
+    for size in (20, 40, 90, 300, 1000):
+        whole = rng.integers(0, 1 << 64, size, dtype=np.uint64)
+        # Each drops its own tenth, so that two share 8 / 10 of their union.
+        sets += [np.sort(np.delete(whole, np.s_[i * size // 10 : (i + 1) * size // 10])) for i in range(10)]
+    kept = {(r.signature, r.key) for r in telling_signatures(*signed(spark, sets, (80, 100)), (80, 100)).collect()}
+    owned = [{s for s, k in kept if k == key} for key in range(len(sets))]
+    assert all(owned[a] & owned[b] for a in range(len(sets)) for b in range(a // 10 * 10, a))
+
+
 def test_quality_counts_equal_brute_force(docs, texts):
     found = measure(pa.array(texts), QualityRules())
     for i, text in enumerate(texts):
