@@ -55,17 +55,19 @@ class FeedStreamProcessor:
     def __call__(self, batch: DataFrame, epoch_id: int) -> None:
         wh = self.warehouse
         batch = batch.select(*SALES_FEED_LINES.fieldNames()).persist()
-        touched = [r.batch_id for r in batch.select("batch_id").distinct().collect()]
-        if not touched:
+        n_lines, first, last = batch.agg(F.count("*"), F.min("batch_id"), F.max("batch_id")).first()
+        if not n_lines:
             batch.unpersist()
             return
         self._write(batch, LINES, epoch_id)
         batch.unpersist()
 
         # Lines of the touched deliveries from every micro-batch so far; a
-        # replayed micro-batch only repeats lines, which are dropped here.
-        ids = [F.lit(b) for b in touched]
-        lines = (wh.read(*LINES).where(F.col("batch_id").isin(*ids))
+        # replayed micro-batch only repeats lines, which are dropped here.  The
+        # range of ids spares reading files that hold none of them.
+        received = wh.read(*LINES)
+        touched = received.where(F.col(EPOCH) == epoch_id).select("batch_id").distinct()
+        lines = (received.where(F.col("batch_id").between(first, last)).join(touched, "batch_id", "left_semi")
                  .drop(EPOCH).dropDuplicates(["batch_id", "line_no"]))
         classified = fl.classify_lines(lines).persist()
         summary = fl.delivery_summary(classified, lines).persist()

@@ -51,3 +51,21 @@ def test_stream_restarts_are_exactly_once(spark, scratch):
     assert_same_rows(feed_stream.ingested_rows(wh), con, feed_ingest.LOADED_ROWS_SQL)
     assert_same_rows(feed_stream.daily_order_revenue(wh), con, feed_ingest.STREAM_DAILY_ORDER_REVENUE_SQL)
     assert_same_rows(feed_stream.feed_arrivals_hourly(wh), con, feed_ingest.STREAM_FEED_ARRIVALS_HOURLY_SQL)
+
+
+def test_delivery_ids_stay_out_of_the_driver(spark, scratch, monkeypatch):
+    collect = type(spark.range(1)).collect
+
+    def one_row(self):
+        rows = collect(self)
+        assert len(rows) <= 1
+        return rows
+
+    # Lines made up for the test: a header and one sale for each of 40 deliveries.
+    lines = spark.range(40).selectExpr("id AS batch_id", "concat('sales-', id) AS file_name", "explode(array(1, 2)) AS line_no",
+                                       "TIMESTAMP_NTZ'2024-01-01 00:00:00' AS received_at", "'SO1,P1,1,20240101,20240102,20240103,5,1,5' AS line")
+    wh = Warehouse(spark, tempfile.mkdtemp(dir=scratch))
+    monkeypatch.setattr(type(lines), "collect", one_row)
+    feed_stream.FeedStreamProcessor(wh, RunSettings())(lines, 0)
+    monkeypatch.undo()
+    assert feed_stream.ingested_rows(wh).count() == 40
