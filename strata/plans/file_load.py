@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.operators.joins import left_lookup
+from strata.operators.windows import materialise
 from strata.plans.feed_profile import TEXT_LENGTH
 from strata.settings import RunSettings
 from strata.sources.feed_lines import MAX_BAD_LINES, REASON_FIELD_COUNT, REASON_FILE_REJECTED, SEPARATOR, number_ok, strip_carriage_return
@@ -56,6 +57,8 @@ def judge_file_lines(lines: DataFrame, settings: RunSettings, max_bad_lines: int
     data = data.withColumn("fault", fault.otherwise(F.lit(UNKNOWN_FEED)))
     bad = data.where(F.col("fault").isNotNull()).groupBy("feed", "file_name").agg(F.count(F.lit(1)).alias("bad_lines"))
     refused = bad.where(F.col("bad_lines") > max_bad_lines).select(F.struct("feed", "file_name").alias("file"), F.lit(REASON_FILE_REJECTED).alias("refusal"))
+    # Each table's write reads this list; finding it takes a look at every line.
+    refused = materialise(refused)
     judged = left_lookup(data, refused, F.struct("feed", "file_name"), F.col("file"), ["refusal"], settings.broadcast_max_rows)
     return judged.withColumn("reason", F.coalesce("fault", "refusal")).drop("fault", "refusal")
 

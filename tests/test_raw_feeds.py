@@ -54,3 +54,9 @@ def test_reasons_for_refusal(spark):
 
     assert reasons(10) == [None, "bad_value", None, "bad_value", "field_count", "too_long", None, "unknown_feed"]
     assert reasons(3)[0] == "file_rejected" and reasons(4)[0] is None
+
+
+def test_refused_files_are_found_once(spark):
+    lines = spark.createDataFrame([("erp_loc_a101", "LOC.csv", n, "no fields") for n in range(1, 20)], "feed string, file_name string, line_no int, line string")
+    judged = file_load.judge_file_lines(lines, RunSettings())
+    assert "Aggregate" not in judged._jdf.queryExecution().optimizedPlan().toString()
