@@ -11,6 +11,7 @@ slice of texts at a time; a part becomes a string only when it is new.
 from __future__ import annotations
 
 import json
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -22,6 +23,9 @@ from strata.llm.words import text_slices
 #: Parts a worker remembers before it drops the less used half, and the most ids they may have together.
 CACHED_WORDS, CACHED_IDS = 400_000, 4_000_000
 
+#: Bytes of text that one step encodes. Its arrays take many times as much, so small steps keep workers small.
+SLICE_BYTES = 1 << 18
+
 #: First bytes of visible characters. Those of a few scripts are left out, as they also begin wide spaces, and so is
 #: "<", which begins special tokens: the blanks before these belong together.
 _VISIBLE = np.zeros(256, bool)
@@ -143,7 +147,7 @@ class TextEncoder:
         The second array has one more entry than there are texts. A null text is empty.
         """
         found, counts = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
-        for part in text_slices(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())):
+        for part in text_slices(texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string()), SLICE_BYTES):
             if len(self._known.hashes) > self._cached_words or len(self._flat) > CACHED_IDS:
                 self._keep(np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]))
             begins = np.zeros(len(part.data) + 1, bool)
@@ -166,5 +170,9 @@ class TextEncoder:
 
 @lru_cache(maxsize=1)
 def encoder(path: str) -> TextEncoder:
-    """The worker's encoder for a tokenizer file, kept between batches and tasks."""
+    """The worker's encoder for a tokenizer file, kept between batches and tasks.
+
+    It runs on one thread, as Spark gives each task a core.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(path)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -78,6 +79,16 @@ def test_remembered_words_encode_like_the_tokenizer(texts, name):
             assert ids[bounds[i] : bounds[i + 1]].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 7]
 
 
+def test_encoding_takes_little_memory_besides_its_result():
+    encoder, text = TextEncoder(tokenizer("byte_bpe_50k.json")), pa.array(["some words of a text " * 5000] * 40)
+    encoder.encode(text, 0)
+    tracemalloc.start()
+    ids, _ = encoder.encode(text, 0)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak - 2 * ids.nbytes < 8 << 20
+
+
 def test_token_records_round_trip(spark, docs, texts):
     folder = shared_folder(spark, "test-records")
     write_token_records(docs, folder, tokenizer("byte_bpe_50k.json"), end_id=0)
