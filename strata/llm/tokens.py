@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from strata.llm.words import text_slices
 
@@ -31,12 +31,31 @@ SLICE_BYTES = 1 << 18
 _VISIBLE = np.zeros(256, bool)
 _VISIBLE[0x21:0x7F] = _VISIBLE[0xC3:0xE1] = _VISIBLE[0xE4:] = True
 _VISIBLE[ord("<")] = False
-_MARKS = np.isin(np.arange(256), list(b"!\"'),.:;?"))
+#: "|" is left out, as special tokens hold it after a letter.
+_MARKS = np.isin(np.arange(256), list(b"!\"#$%&'),*.:;?"))
 _LETTERS = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+#: Letters from U+00C0 to U+00FF begin with this byte; the signs for times and divided by lie among them.
+_LATIN, _LATIN_SIGNS = 0xC3, (0x97, 0xB7)
 #: A digit is a part of its own between letters.
 _SEPARATOR = b"0"
 
 
+def _byte_characters() -> dict[int, str]:
+    """The visible character by which byte-level vocabularies write each byte."""
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in visible]
+    return {b: chr(b) for b in visible} | {b: chr(256 + i) for i, b in enumerate(others)}
+
+
+def letters(data: np.ndarray) -> np.ndarray:
+    """Which bytes of UTF-8 text belong to letters from A to U+00FF."""
+    inside = _LETTERS[data]
+    first = np.flatnonzero(data[:-1] == _LATIN)
+    first = first[~np.isin(data[first + 1], _LATIN_SIGNS)]
+    inside[first] = inside[first + 1] = True
+    return inside
+
+
 class HashTable:
     """Numbers 64-bit hashes in the order in which they are added."""
 
@@ -87,6 +106,10 @@ class TextEncoder:
         steps = steps.get("pretokenizers", [steps])
         self._blank = " " if steps[0]["type"] == "ByteLevel" else ""
         (self._separator,) = self.tokenizer.encode(_SEPARATOR.decode(), add_special_tokens=False).ids
+        # Words that are already cut apart and spelt in the model's characters need the model only.
+        self._words = Tokenizer(self.tokenizer.model)
+        self._words.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+        self._spelling = {b: c for b, c in _byte_characters().items() if b != 0x0A and (self._blank or b != 0x20)}
         self._flat, self._starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
         self._known = HashTable(np.zeros(0, np.uint64), 0)
         self._keep(np.zeros(0, np.int64))
@@ -106,7 +129,10 @@ class TextEncoder:
 
     def _encode_plain(self, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of parts that are a blank and letters, and how many each has; all are encoded as one text."""
-        ids = self.tokenizer.encode_batch_fast([b"".join(p + _SEPARATOR for p in parts).decode()], add_special_tokens=False)[0].ids
+        lines = b"".join(p + b"\n" + _SEPARATOR + b"\n" for p in parts)
+        if self.tokenizer.normalizer:
+            lines = self.tokenizer.normalizer.normalize_str(lines.decode()).encode()
+        ids = self._words.encode_batch_fast([lines.decode("latin-1").translate(self._spelling)], add_special_tokens=False)[0].ids
         ids = np.array(ids, np.uint32)
         ends = np.flatnonzero(ids == self._separator)
         return ids[ids != self._separator], np.diff(ends, prepend=-1) - 1
@@ -120,7 +146,7 @@ class TextEncoder:
 
     def _learn(self, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, data: np.ndarray) -> None:
         """Encode new parts of ``data`` and remember them."""
-        odd = np.concatenate([[0], np.cumsum(~_LETTERS[data])])
+        odd = np.concatenate([[0], np.cumsum(~letters(data))])
         plain = (data[starts] == 0x20) & (odd[ends] - odd[starts] == 1) & (ends - starts > 1)
         whole = data.tobytes()
         for own, encode in ((plain, self._encode_plain), (~plain, self._encode_others)):
@@ -152,7 +178,7 @@ class TextEncoder:
                 self._keep(np.sort(np.argsort(-self._uses, kind="stable")[: len(self._uses) // 2]))
             begins = np.zeros(len(part.data) + 1, bool)
             begins[:-2] = ((part.data[:-1] == 0x20) | (part.data[:-1] == 0x0A)) & _VISIBLE[part.data[1:]]
-            begins[1:-1] |= _LETTERS[part.data[:-1]] & _MARKS[part.data[1:]]
+            begins[1:-1] |= letters(part.data)[:-1] & _MARKS[part.data[1:]]
             edges = part.bounds[1:-1]
             # A blank at the end of a text has nothing behind it.
             begins[edges[edges > 0] - 1] = False

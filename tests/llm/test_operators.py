@@ -79,6 +79,17 @@ def test_remembered_words_encode_like_the_tokenizer(texts, name):
             assert ids[bounds[i] : bounds[i + 1]].tolist() == [*plain.encode(text or "", add_special_tokens=False).ids, 7]
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_accented_words_need_the_model_only(monkeypatch, name):
+    encoder, others = TextEncoder(tokenizer(name)), []
+    encode = encoder._encode_others
+    monkeypatch.setattr(encoder, "_encode_others", lambda parts: others.extend(parts) or encode(parts))
+    text = "Ça: le café### naïve$$$ ÉTÉ 3×4 a×b ÷c übel%%% ÿ é's"  # made up for the test
+    ids, _ = encoder.encode([text], 7)
+    assert ids.tolist() == [*Tokenizer.from_file(tokenizer(name)).encode(text, add_special_tokens=False).ids, 7]
+    assert sorted(others) == sorted(p.encode() for p in ["Ça", ":", "###", "$$$", " 3×4", " a×b", " ÷c", "%%%", "'s"])
+
+
 def test_encoding_takes_little_memory_besides_its_result():
     encoder, text = TextEncoder(tokenizer("byte_bpe_50k.json")), pa.array(["some words of a text " * 5000] * 40)
     encoder.encode(text, 0)
