@@ -47,10 +47,18 @@ def monthly_sales_summary(star: Star, settings: RunSettings) -> DataFrame:
 
 
 def customer_sales_report(star: Star, settings: RunSettings) -> DataFrame:
-    per_customer = (star.fact_sales.where(F.col("customer_key").isNotNull()).groupBy("customer_key").agg(
-        _distinct("order_number", "order_count"), _sum("sales_amount", "total_sales"),
-        _sum("quantity", "total_quantity"), _distinct("product_key", "product_count"),
-        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date")))
+    # Grouped by order and by product at once, each sale is shuffled twice at most;
+    # two distinct counts beside the sums would make three copies of it.
+    keys = ["customer_key", "order_number", "product_key"]
+    parts = (star.fact_sales.where(F.col("customer_key").isNotNull())
+             .groupingSets([keys[:2], [keys[0], keys[2]]], *keys).agg(
+                 F.grouping("product_key").alias("by_order"), F.sum("sales_amount").alias("sales"),
+                 F.sum("quantity").alias("quantity"), F.min("order_date").alias("first"), F.max("order_date").alias("last")))
+    by_order = F.col("by_order") == 1
+    per_customer = parts.groupBy("customer_key").agg(
+        F.count("order_number").alias("order_count"), F.sum(F.when(by_order, F.col("sales"))).alias("total_sales"),
+        F.sum(F.when(by_order, F.col("quantity"))).alias("total_quantity"), F.count("product_key").alias("product_count"),
+        F.min("first").alias("first_order_date"), F.max("last").alias("last_order_date"))
     first, last = F.col("first_order_date"), F.col("last_order_date")
     with_dim = left_lookup(
         per_customer, star.dim_customers.df, F.col("customer_key"), F.col("customer_key"),
