@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from strata import jobs
-from strata.plans import basket, models
+from strata.plans import basket, gold, models
 from strata.plans.gold import star_sql
 from strata.settings import RunSettings
 from tests.conftest import assert_same_rows, data_dir, duck_for
@@ -78,3 +79,20 @@ def test_forecast_trend_matches_least_squares(spark):
         slope, intercept = np.polyfit(pts[:, 0], pts[:, 1], 1)
         assert r.slope == pytest.approx(slope, rel=1e-6, abs=1e-6)
         assert r.forecast_sales == pytest.approx(max(0.0, intercept + slope * r.months_ahead), rel=1e-6)
+
+
+def test_segments_read_the_sales_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(amount: int) -> int:
+        read.add(1)
+        return amount
+
+    sales = spark.range(60).select(
+        (F.col("id") % 12).alias("customer_key"), F.col("id").cast("string").alias("order_number"),
+        F.date_add(F.lit("2025-01-01").cast("date"), F.col("id").cast("int")).alias("order_date"),
+        F.udf(counted, "long")(F.col("id") * 10).alias("sales_amount"))
+    customers = gold.Dimension(spark.range(12).selectExpr("id AS customer_key", "id AS customer_id"), 12)
+    rows = models.customer_segments(gold.Star(customers, customers, sales), RunSettings()).collect()
+    assert {r.customer_key: r.frequency for r in rows} == {key: 5 for key in range(12)}
+    assert read.value == 60
